@@ -28,18 +28,25 @@ class CorpusAudit:
 
     ``files`` needs the unit ``key``, ``path`` and raw ``content``; other
     columns are carried into verdicts.  ``rules`` is a ``policy_rules``
-    table (already restricted to the policies wanted).
+    table (already restricted to the policies wanted).  ``parsed`` is an
+    optional stored fact table for the same files, which skips parsing.
     """
 
-    def __init__(self, files: DataFrame, rules: DataFrame, key: str = "file_id"):
+    def __init__(self, files: DataFrame, rules: DataFrame, key: str = "file_id",
+                 parsed: DataFrame | None = None):
         self.key = key
         self.files = routed(files)
         self.rules = rules.persist(_KEEP)
         self.small_rules = matching.rules_are_small(self.rules)
+        self._stored = parsed
 
     # -- policy-free facts -------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
+        """One row per readable, supported file: statements or parse error.
+        Taken from a stored fact table when one was given."""
+        if self._stored is not None:
+            return self._stored
         return extract.parse_files(self.files, self.key).persist(_KEEP)
 
     @cached_property

@@ -8,10 +8,11 @@ policy is the stored ``default`` row (the built-in rules).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leakline.functions.callees import resolved_name
+from leakline.operators import findings as findings_ops
 from leakline.operators import flow, matching, policy, statements
 from leakline.plans.analysis import CorpusAudit
 from leakline.sources import tables
@@ -158,3 +159,227 @@ def detect_leaks(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLI
     """Every leak finding of the snapshot under one policy."""
     audit = snapshot_audit(spark, folder, [policy_id])
     return audit.findings_of(policy_id).select(*FINDING_COLUMNS)
+
+
+def multi_tag_findings(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    """Findings exposing two or more kinds of personal data."""
+    found = detect_leaks(spark, folder, policy_id)
+    return found.filter(F.size("pii_types") >= 2).select(
+        "file_id", "seq", "line", "sink", "pii_types", F.size("pii_types").alias("n_tags"))
+
+
+def findings_by_advice(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    audit = snapshot_audit(spark, folder, [policy_id])
+    return audit.findings_of(policy_id).groupBy("lang", "recommendation").agg(
+        F.count(F.lit(1)).alias("n_findings"), F.countDistinct("file_id").alias("n_files"))
+
+
+def taint_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest assignment hops from a source to each tainted statement, and
+    the greatest such distance in its file."""
+    audit = snapshot_audit(spark, folder)
+    taint = audit.taint.filter(F.col("policy_id") == DEFAULT_POLICY)
+    per_file = taint.groupBy("file_id").agg(F.max("hops").alias("file_max_hops"))
+    return taint.join(per_file, "file_id").select("file_id", "seq", "tag", "hops", "file_max_hops")
+
+
+def _provenance(audit: CorpusAudit) -> DataFrame:
+    """Per default-policy finding and tag, the seeded statements it came
+    from, with their lines."""
+    origins = flow.provenance(audit.stmts, audit.seeds, audit.edges).filter(
+        F.col("policy_id") == DEFAULT_POLICY)
+    found = audit.findings_of(DEFAULT_POLICY).select("file_id", "seq", F.explode("pii_types").alias("tag"))
+    rows = found.join(origins.drop("policy_id"), ["file_id", "seq", "tag"])
+    lines = audit.stmts.select("file_id", F.col("seq").alias("source_seq"), F.col("line").alias("source_line"))
+    flat = rows.select("file_id", "seq", "tag", F.explode("origins").alias("source_seq")).join(
+        lines, ["file_id", "source_seq"])
+    return flat.groupBy("file_id", "seq", "tag").agg(
+        F.array_sort(F.collect_list(F.struct("source_seq", "source_line"))).alias("src")).select(
+        "file_id", "seq", "tag",
+        F.col("src.source_seq").alias("source_seqs"), F.col("src.source_line").alias("source_lines"))
+
+
+def finding_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """For each finding and tag, the source statements its data came from."""
+    return _provenance(snapshot_audit(spark, folder))
+
+
+def unused_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Source calls whose data reaches no sink in the file."""
+    audit = snapshot_audit(spark, folder)
+    used = _provenance(audit).select("file_id", "tag", F.explode("source_seqs").alias("seq")).distinct()
+    seeds = audit.seeds.filter(F.col("policy_id") == DEFAULT_POLICY).select("file_id", "seq", "tag")
+    lines = audit.stmts.select("file_id", "seq", "line")
+    return seeds.join(used, ["file_id", "seq", "tag"], "left_anti").join(lines, ["file_id", "seq"]).select(
+        "file_id", "seq", "tag", "line")
+
+
+def file_verdicts(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    """clean, leak or error for every snapshot file under one policy."""
+    audit = snapshot_audit(spark, folder, [policy_id])
+    return audit.verdicts_of(policy_id, columns=()).select("file_id", "status", "n_findings", "exit_code")
+
+
+def render_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One text report per analysed file under the default policy."""
+    audit = snapshot_audit(spark, folder)
+    return findings_ops.render_reports(audit.analysed, audit.findings_of(DEFAULT_POLICY))
+
+
+def top_leaky_files(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The k files with most findings (then most distinct tags, then
+    lowest id)."""
+    audit = snapshot_audit(spark, folder)
+    per_file = audit.findings_of(DEFAULT_POLICY).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("pii_types")))).cast("bigint").alias("n_tags"))
+    order = [F.desc("n_findings"), F.desc("n_tags"), F.asc("file_id")]
+    top = per_file.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return ranked.join(audit.analysed.select("file_id", "path"), "file_id").select(
+        "rank", "file_id", "path", "n_findings", "n_tags")
+
+
+def sink_usage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sink name: calls, calls that receive personal data, and share."""
+    audit = snapshot_audit(spark, folder)
+    sinks = audit.sinks.filter(F.col("policy_id") == DEFAULT_POLICY)
+    hit = audit.findings_of(DEFAULT_POLICY).select("file_id", "seq", F.lit(1).alias("hit"))
+    return sinks.join(hit, ["file_id", "seq"], "left").groupBy("sink").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count("hit").alias("n_findings")).withColumn(
+        "leak_share", F.col("n_findings") / F.col("n_calls"))
+
+
+def statement_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Emitted statements by language and kind, and how many are visited."""
+    audit = snapshot_audit(spark, folder)
+    visible = statements.visible_statements(audit.stmts)
+    flagged = audit.stmts.select("file_id", "seq", "lang", "kind").join(
+        visible.select("file_id", "seq", F.lit(1).alias("seen")), ["file_id", "seq"], "left")
+    return flagged.groupBy("lang", "kind").agg(
+        F.count(F.lit(1)).alias("n_statements"), F.count("seen").alias("n_visible"),
+        F.countDistinct("file_id").alias("n_files"))
+
+
+def analysis_coverage_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each analysable file the analysis visits."""
+    audit = snapshot_audit(spark, folder)
+    entered = F.forall("blocks", lambda b: b.isin(*statements.ENTERED_BLOCKS))
+    counts = audit.stmts.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_statements"),
+        F.sum(F.when(entered, 1).otherwise(0)).cast("bigint").alias("n_visible"))
+    out = audit.analysed.select("file_id", "lang").join(counts, "file_id", "left").select(
+        "file_id", "lang",
+        F.coalesce("n_statements", F.lit(0)).cast("bigint").alias("n_statements"),
+        F.coalesce("n_visible", F.lit(0)).cast("bigint").alias("n_visible"))
+    return out.select(
+        "*", (F.col("n_statements") - F.col("n_visible")).alias("n_skipped"),
+        F.when(F.col("n_statements") > 0,
+               F.col("n_visible") / F.col("n_statements")).alias("coverage"))
+
+
+def source_call_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls of each default source function per repository, nested or
+    not, whether or not their value leaks."""
+    audit = snapshot_audit(spark, folder)
+    names = matching.source_rules(audit.rules).filter(
+        F.col("policy_id") == DEFAULT_POLICY).select(F.col("name").alias("source_name"))
+    calls = audit.refs.filter(F.col("name").isNotNull()).select(
+        "file_id", F.col("name").alias("source_name")).join(F.broadcast(names), "source_name")
+    per = calls.join(audit.files.select("file_id", "repo_id"), "file_id").groupBy(
+        "repo_id", "source_name").agg(F.count(F.lit(1)).alias("n_calls"),
+                                      F.countDistinct("file_id").alias("n_files"))
+    repo_names = tables.repos(spark, folder).select("repo_id", F.trim("repo_name").alias("repo_name"))
+    return per.join(repo_names, "repo_id", "left").select(
+        "repo_id", "repo_name", "source_name", "n_calls", "n_files")
+
+
+# -- several policies at once ------------------------------------------------
+
+def policy_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_rules(spark, folder)
+
+
+def policy_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return policy.policy_rejects(tables.policies(spark, folder))
+
+
+def policy_rule_diff(spark: SparkSession, folder: str, before: str = DEFAULT_POLICY,
+                     after: str = "strict-egress") -> DataFrame:
+    rules = policy.rules_for(stored_rules(spark, folder), [before, after])
+    return policy.policy_rule_diff(rules, before, after)
+
+
+def audit_all_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings per accepted policy and file, from one parse of each file
+    and one propagation for all policies."""
+    audit = all_policies_audit(spark, folder)
+    return audit.findings.groupBy("policy_id", "file_id").agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("pii_types")))).alias("tags"))
+
+
+def policy_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    audit = all_policies_audit(spark, folder)
+    return audit.findings.select("policy_id", "file_id", F.explode("pii_types").alias("tag")).groupBy(
+        "policy_id", "tag").agg(F.count(F.lit(1)).alias("n_findings"),
+                                F.countDistinct("file_id").alias("n_files"))
+
+
+def flow_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the analysis under each accepted policy."""
+    audit = all_policies_audit(spark, folder)
+    ids = audit.rules.select("policy_id").distinct()
+    n_files = audit.analysed.count()
+    n_statements = audit.stmts.count()
+    edges = audit.edges.select(F.explode(F.col("dead_in")).alias("policy_id"))
+    n_edges_total = audit.edges.count()
+    dead = edges.groupBy("policy_id").agg(F.count(F.lit(1)).alias("n_dead"))
+    found = audit.findings.groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        F.sum(F.when(F.size("pii_types") >= 2, 1).otherwise(0)).cast("bigint").alias("n_multi_tag"),
+        F.countDistinct("file_id").alias("n_leaky_files"))
+    hops = audit.taint.groupBy("policy_id").agg(F.max("hops").alias("max_hops"))
+    return ids.join(dead, "policy_id", "left").join(found, "policy_id", "left").join(
+        hops, "policy_id", "left").select(
+        "policy_id",
+        F.lit(n_files).cast("bigint").alias("n_files"),
+        F.lit(n_statements).cast("bigint").alias("n_statements"),
+        (F.lit(n_edges_total) - F.coalesce("n_dead", F.lit(0))).cast("bigint").alias("n_edges"),
+        F.coalesce("n_findings", F.lit(0)).cast("bigint").alias("n_findings"),
+        F.coalesce("n_multi_tag", F.lit(0)).cast("bigint").alias("n_multi_tag"),
+        F.coalesce("n_leaky_files", F.lit(0)).cast("bigint").alias("n_leaky_files"),
+        F.coalesce("max_hops", F.lit(0)).cast("int").alias("max_hops"))
+
+
+def _impact(spark, folder, before, after):
+    audit = snapshot_audit(spark, folder, [before, after])
+    return audit, findings_ops.policy_impact(audit.findings_of(before), audit.findings_of(after))
+
+
+def policy_impact(spark: SparkSession, folder: str, before: str = DEFAULT_POLICY,
+                  after: str = "strict-egress") -> DataFrame:
+    """Findings that switching policies adds or removes."""
+    return _impact(spark, folder, before, after)[1]
+
+
+def policy_impact_by_repo(spark: SparkSession, folder: str, before: str = DEFAULT_POLICY,
+                          after: str = "strict-egress") -> DataFrame:
+    audit, impact = _impact(spark, folder, before, after)
+    return impact.join(audit.files.select("file_id", "repo_id"), "file_id").groupBy("repo_id").agg(
+        F.sum(F.when(F.col("change") == "added", 1).otherwise(0)).cast("bigint").alias("added"),
+        F.sum(F.when(F.col("change") == "removed", 1).otherwise(0)).cast("bigint").alias("removed"))
+
+
+def sanitizer_effect(spark: SparkSession, folder: str, after: str = "sanitizers") -> DataFrame:
+    """Default-policy findings whose tags shrink once sanitizers are
+    declared; ``new_pii_types`` is empty when the finding disappears."""
+    audit = snapshot_audit(spark, folder, [DEFAULT_POLICY, after])
+    old = audit.findings_of(DEFAULT_POLICY).select("file_id", "seq", "sink", "pii_types")
+    new = audit.findings_of(after).select("file_id", "seq", F.col("pii_types").alias("new_pii_types"))
+    both = old.join(new, ["file_id", "seq"], "left").withColumn(
+        "new_pii_types", F.coalesce("new_pii_types", F.array().cast("array<string>")))
+    shrunk = (F.size(F.array_except("new_pii_types", "pii_types")) == 0) & (
+        F.size("new_pii_types") < F.size("pii_types"))
+    return both.filter(shrunk).select("file_id", "seq", "sink", "pii_types", "new_pii_types")
