@@ -8,10 +8,10 @@ reads and writes are ever formed.
 
 Every edge points forward, so each file is a DAG whose statements are
 already in topological order.  Propagation therefore needs no iteration
-over the corpus: one shuffle gathers each file's statements, and a single
-``aggregate`` fold over them (a JVM higher-order function, no Python)
-computes the fixpoint, whatever the length of the chains.  A file is the
-unit of work, so no group is larger than one source file.
+over the corpus: one shuffle hash-partitions seeds and edges by file and
+sorts them by statement, and each task walks its files once, in linear
+time, carrying every (policy, tag) forward along live edges.  A file is
+the unit of work, so no task holds more than one file's state at a time.
 """
 
 from __future__ import annotations
@@ -56,91 +56,110 @@ def edges_for(edges: DataFrame, policy_id: str, key: str = "file_id") -> DataFra
     return edges.filter(~F.array_contains("dead_in", policy_id)).select(key, "src_seq", "dst_seq")
 
 
-# Per-statement state of the fold: every (policy, tag) the statement
-# carries, with the fewest edges from a seed of that tag.
-_ENTRY = "struct<policy_id:string,tag:string,hops:int>"
-
-# Candidates of one statement: its own seeds at 0 hops, plus each live
-# predecessor's entries one hop further.  ``acc`` holds the entries of the
-# statements before it (1-based by seq, as seqs are dense).
-_CANDIDATES = """concat(
-    transform(x.seeds, s -> named_struct('policy_id', s.policy_id, 'tag', s.tag, 'hops', 0)),
-    flatten(transform(x.preds, p -> transform(
-        filter(element_at(acc, p.src), e -> NOT array_contains(p.dead_in, e.policy_id)),
-        e -> named_struct('policy_id', e.policy_id, 'tag', e.tag, 'hops', e.hops + 1)))))"""
-
-# Keep one entry per (policy, tag) with its least hop count.
-_MERGE = """transform(
-    array_distinct(transform(c, e -> named_struct('policy_id', e.policy_id, 'tag', e.tag))),
-    k -> named_struct('policy_id', k.policy_id, 'tag', k.tag, 'hops',
-        array_min(transform(filter(c, e -> e.policy_id = k.policy_id AND e.tag = k.tag),
-                            e -> e.hops))))"""
-
-_FOLD = f"""aggregate(nodes, cast(array() as array<array<{_ENTRY}>>),
-    (acc, x) -> concat(acc, array(element_at(transform(array({_CANDIDATES}), c -> {_MERGE}), 1))))"""
-
-
-def _dense_nodes(stmts: DataFrame, seeds: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Per file with any seed: all its statements in seq order, each with
-    its seeds and its incoming edges."""
-    seeded = seeds.select(key).distinct()
-    preds = edges.groupBy(key, F.col("dst_seq").alias("seq")).agg(
-        F.collect_list(F.struct(F.col("src_seq").alias("src"), "dead_in")).alias("preds"))
-    own = seeds.groupBy(key, "seq").agg(F.collect_list(F.struct("policy_id", "tag")).alias("seeds"))
-    nodes = stmts.select(key, "seq").join(seeded, key, "left_semi").join(
-        preds, [key, "seq"], "left").join(own, [key, "seq"], "left")
-    node = F.struct(
-        "seq",
-        F.coalesce("preds", F.array().cast("array<struct<src:int,dead_in:array<string>>>")).alias("preds"),
-        F.coalesce("seeds", F.array().cast("array<struct<policy_id:string,tag:string>>")).alias("seeds"))
-    return nodes.groupBy(key).agg(F.array_sort(F.collect_list(node)).alias("nodes"))
-
-
-def propagate(stmts: DataFrame, seeds: DataFrame, edges: DataFrame,
-              key: str = "file_id") -> DataFrame:
+def _walk_files(batches, key, with_origins):
+    """Fold each file's seeds and edges in seq order (rows arrive grouped by
+    file and sorted by seq).  Emits one row per (policy, statement, tag)
+    with the fewest hops, or with the seeded statements it came from."""
+    import pyarrow as pa
+
+    def flush(unit, state):
+        for seq, entries in state.items():
+            for (policy_id, tag), value in entries.items():
+                out_policy.append(policy_id)
+                out_key.append(unit)
+                out_seq.append(seq)
+                out_tag.append(tag)
+                out_val.append(sorted(value) if with_origins else value)
+
+    out_policy, out_key, out_seq, out_tag, out_val = [], [], [], [], []
+    unit, state, node, cand = None, {}, None, {}
+    for batch in batches:
+        cols = batch.to_pydict()
+        for k, seq, policy_id, tag, src, dead in zip(
+                cols[key], cols["seq"], cols["policy_id"], cols["tag"], cols["src"], cols["dead_in"]):
+            if k != unit or seq != node:
+                if cand:
+                    state[node] = cand
+                cand = {}
+                if k != unit:
+                    if unit is not None:
+                        flush(unit, state)
+                    unit, state = k, {}
+                node = seq
+            if src is None:
+                if with_origins:
+                    cand.setdefault((policy_id, tag), set()).add(seq)
+                else:
+                    cand[(policy_id, tag)] = 0
+                continue
+            before = state.get(src)
+            if not before:
+                continue
+            for (p, t), value in before.items():
+                if dead and p in dead:
+                    continue
+                if with_origins:
+                    cand.setdefault((p, t), set()).update(value)
+                else:
+                    hops = value + 1
+                    if cand.get((p, t), hops + 1) > hops:
+                        cand[(p, t)] = hops
+        if len(out_key) > 50_000:
+            yield _emit(pa, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
+            out_policy, out_key, out_seq, out_tag, out_val = [], [], [], [], []
+    if cand:
+        state[node] = cand
+    if unit is not None:
+        flush(unit, state)
+    yield _emit(pa, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
+
+
+def _emit(pa, policy_ids, keys, seqs, tags, values, with_origins):
+    value_type = pa.list_(pa.int32()) if with_origins else pa.int32()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(policy_ids, pa.string()), pa.array(keys), pa.array(seqs, pa.int32()),
+         pa.array(tags, pa.string()), pa.array(values, value_type)],
+        names=["policy_id", "key", "seq", "tag", "value"])
+
+
+def _fold(seeds: DataFrame, edges: DataFrame, key: str, with_origins: bool) -> DataFrame:
+    from functools import partial
+
+    from pyspark.sql import types as T
+
+    from leakline.session import ship_package, shuffle_partitions
+
+    spark = seeds.sparkSession
+    ship_package(spark)
+    rows = seeds.select(key, "seq", "policy_id", "tag", F.lit(None).cast("int").alias("src"),
+                        F.lit(None).cast("array<string>").alias("dead_in")).unionByName(
+        edges.select(key, F.col("dst_seq").alias("seq"), F.lit(None).cast("string").alias("policy_id"),
+                     F.lit(None).cast("string").alias("tag"), F.col("src_seq").alias("src"), "dead_in"))
+    ordered = rows.repartition(shuffle_partitions(spark), key).sortWithinPartitions(key, "seq")
+    value = T.ArrayType(T.IntegerType()) if with_origins else T.IntegerType()
+    schema = T.StructType([T.StructField("policy_id", T.StringType()),
+                           T.StructField("key", seeds.schema[key].dataType),
+                           T.StructField("seq", T.IntegerType()), T.StructField("tag", T.StringType()),
+                           T.StructField("value", value)])
+    out = ordered.mapInArrow(partial(_walk_files, key=key, with_origins=with_origins), schema)
+    return out.withColumnRenamed("key", key)
+
+
+def propagate(seeds: DataFrame, edges: DataFrame, key: str = "file_id") -> DataFrame:
     """Every tag each statement carries, per policy, with its hop count:
     ``policy_id, key, seq, tag, hops``.
 
     A statement carries a tag if it seeds it or a live edge leads to it
     from a statement carrying it; ``hops`` is the fewest edges from a seed
     of that tag (0 where seeded).  Because every edge points to a later
-    statement, one pass over each file's statements in seq order reaches
-    the fixpoint: the result never depends on a round count and chains of
-    any length are complete.  ``stmts`` must hold every statement of a
-    file (seqs 1..n) so that positions equal seqs.
+    statement, one pass over each file's rows in seq order reaches the
+    fixpoint: the result never depends on a round count and chains of any
+    length are complete.
     """
-    folded = _dense_nodes(stmts, seeds, edges, key).select(key, F.expr(_FOLD).alias("state"))
-    return folded.select(key, F.posexplode("state").alias("pos", "entries")).select(
-        key, (F.col("pos") + 1).alias("seq"), F.explode("entries").alias("e")).select(
-        F.col("e.policy_id").alias("policy_id"), key, "seq",
-        F.col("e.tag").alias("tag"), F.col("e.hops").alias("hops"))
+    return _fold(seeds, edges, key, False).withColumnRenamed("value", "hops")
 
 
-# Provenance state: every (policy, tag) with the seed statements it came from.
-_ORIGIN_ENTRY = "struct<policy_id:string,tag:string,origins:array<int>>"
-
-_ORIGIN_CANDIDATES = """concat(
-    transform(x.seeds, s -> named_struct('policy_id', s.policy_id, 'tag', s.tag, 'origins', array(x.seq))),
-    flatten(transform(x.preds, p ->
-        filter(element_at(acc, p.src), e -> NOT array_contains(p.dead_in, e.policy_id)))))"""
-
-_ORIGIN_MERGE = """transform(
-    array_distinct(transform(c, e -> named_struct('policy_id', e.policy_id, 'tag', e.tag))),
-    k -> named_struct('policy_id', k.policy_id, 'tag', k.tag, 'origins',
-        array_sort(array_distinct(flatten(transform(
-            filter(c, e -> e.policy_id = k.policy_id AND e.tag = k.tag), e -> e.origins))))))"""
-
-_ORIGIN_FOLD = f"""aggregate(nodes, cast(array() as array<array<{_ORIGIN_ENTRY}>>),
-    (acc, x) -> concat(acc, array(element_at(transform(array({_ORIGIN_CANDIDATES}), c -> {_ORIGIN_MERGE}), 1))))"""
-
-
-def provenance(stmts: DataFrame, seeds: DataFrame, edges: DataFrame,
-               key: str = "file_id") -> DataFrame:
+def provenance(seeds: DataFrame, edges: DataFrame, key: str = "file_id") -> DataFrame:
     """For every tainted statement and tag, the seeded statements it came
-    from: ``policy_id, key, seq, tag, origins`` (sorted seqs).  Same single
-    pass as ``propagate``."""
-    folded = _dense_nodes(stmts, seeds, edges, key).select(key, F.expr(_ORIGIN_FOLD).alias("state"))
-    return folded.select(key, F.posexplode("state").alias("pos", "entries")).select(
-        key, (F.col("pos") + 1).alias("seq"), F.explode("entries").alias("e")).select(
-        F.col("e.policy_id").alias("policy_id"), key, "seq",
-        F.col("e.tag").alias("tag"), F.col("e.origins").alias("origins"))
+    from: ``policy_id, key, seq, tag, origins`` (sorted seqs)."""
+    return _fold(seeds, edges, key, True).withColumnRenamed("value", "origins")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from leakline.parsing.python_facts import ParseFailure
+from leakline.parsing.python_facts import ParseFailure, _calls, _sorted
 
 # Token kinds, tried in this order at every position.
 _TOKENS = re.compile(
@@ -96,17 +96,17 @@ class _Reader:
         name, line = self.tokens[self.pos][1], self.tokens[self.pos][2]
         if follower == "assign":
             self.pos += 2
-            refs = self.expression(frozenset(), frozenset())
+            refs = self.expression(_NO_LABELS, _NO_CALLS)
             self.end_of_statement()
             return {"line": line, "kind": "assign", "blocks": [], "callee": None,
-                    "targets": [{"name": name, "via": []}], "refs": refs}
+                    "targets": [{"name": name, "via": []}], "refs": _finish(refs)}
         if follower == "lpar":
             self.pos += 2
-            refs = self.arguments(frozenset(), frozenset())
+            refs = self.arguments(_NO_LABELS, _NO_CALLS)
             self.take("rpar")
             self.end_of_statement()
             return {"line": line, "kind": "call", "blocks": [],
-                    "callee": {"receiver": None, "member": name}, "targets": [], "refs": refs}
+                    "callee": {"receiver": None, "member": name}, "targets": [], "refs": _finish(refs)}
         self.fail(f"expected ':=' or '(' after {name!r}")
 
     def end_of_statement(self):
@@ -115,67 +115,62 @@ class _Reader:
         elif self.kind() != "eof":
             self.fail("expected end of line")
 
-    def arguments(self, via, inside) -> list[dict]:
-        refs: list[dict] = []
+    def arguments(self, via, inside) -> list[tuple]:
+        refs: list[tuple] = []
         if self.kind() == "rpar":
             return refs
-        refs += self.expression(via | {"Call.args"}, inside)
+        labels = via | _ARGS
+        refs += self.expression(labels, inside)
         while self.kind() == "comma":
             self.pos += 1
-            refs += self.expression(via | {"Call.args"}, inside)
+            refs += self.expression(labels, inside)
         return refs
 
-    def expression(self, via, inside) -> list[dict]:
+    def expression(self, via, inside) -> list[tuple]:
+        """Refs of ``term (+ term)*`` as ``(var, call, labels, inside)``."""
         parts = [self.term(inside)]
         while self.kind() == "plus":
             self.pos += 1
             parts.append(self.term(inside))
         if len(parts) == 1:
-            return parts[0](via)
-        refs: list[dict] = []
+            return [(v, c, via | lab, ins) for v, c, lab, ins in parts[0]]
+        refs: list[tuple] = []
         last = len(parts) - 1
-        for index, build in enumerate(parts):
-            labels = set()
-            if index < last:
-                labels.add("Add.left")
-            if index > 0:
-                labels.add("Add.right")
-            refs += build(via | labels)
+        for index, part in enumerate(parts):
+            side = _BOTH if 0 < index < last else (_LEFT if index == 0 else _RIGHT)
+            refs += [(v, c, via | side | lab, ins) for v, c, lab, ins in part]
         return refs
 
-    def term(self, inside):
-        """Parse one term; returns a function from its path labels to its refs."""
+    def term(self, inside) -> list[tuple]:
+        """Refs of one term, with labels relative to the term."""
         kind = self.kind()
         if kind == "string":
             self.pos += 1
-            return lambda labels: []
+            return []
         if kind == "name":
             name = self.tokens[self.pos][1]
             if self.kind(1) == "lpar":
                 self.pos += 2
-                callee = {"receiver": None, "member": name}
-                inner_inside = inside | {name}
-                # Argument labels are relative to this call; they are
-                # combined with the path to the call once it is known.
-                args = self.arguments(frozenset(), inner_inside)
+                args = self.arguments(_NO_LABELS, inside | {name})
                 self.take("rpar")
-
-                def build(labels, args=args, callee=callee):
-                    out = [{"var": None, "callee": callee, "via": sorted(labels),
-                            "inside": _calls(inside)}]
-                    for ref in args:
-                        out.append({**ref, "via": sorted(set(ref["via"]) | labels)})
-                    return out
-
-                return build
+                return [(None, name, _NO_LABELS, inside)] + args
             self.pos += 1
-            return lambda labels: [{"var": name, "callee": None, "via": sorted(labels),
-                                    "inside": _calls(inside)}]
+            return [(name, None, _NO_LABELS, inside)]
         self.fail("expected a string, name or call")
 
 
-def _calls(inside) -> list[dict]:
-    return [{"receiver": None, "member": name} for name in sorted(inside)]
+_NO_LABELS = frozenset()
+_NO_CALLS = frozenset()
+_ARGS = frozenset({"Call.args"})
+_LEFT = frozenset({"Add.left"})
+_RIGHT = frozenset({"Add.right"})
+_BOTH = frozenset({"Add.left", "Add.right"})
+
+
+def _finish(refs: list[tuple]) -> list[dict]:
+    return [{"var": var, "callee": None if call is None else {"receiver": None, "member": call},
+             "via": _sorted(labels), "inside": _calls(frozenset((None, n) for n in inside))}
+            for var, call, labels, inside in refs]
 
 
 def imp_statements(source: str) -> list[dict]:

@@ -64,6 +64,30 @@ def _children(node: ast.AST):
                     yield field, item
 
 
+_SORTED: dict = {}
+
+
+def _sorted(labels: frozenset) -> list:
+    """Sorted list of a label set; the same few sets recur, so memoised."""
+    out = _SORTED.get(labels)
+    if out is None:
+        out = _SORTED[labels] = sorted(labels)
+    return out
+
+
+_CALLS: dict = {}
+
+
+def _calls(inside: frozenset) -> list[dict]:
+    out = _CALLS.get(inside)
+    if out is None:
+        out = [{"receiver": r, "member": m}
+               for r, m in sorted(inside, key=lambda p: (p[0] or "", p[1] or ""))]
+        if len(_CALLS) < 100_000:
+            _CALLS[inside] = out
+    return out
+
+
 def expression_refs(roots) -> list[dict]:
     """Variables read and calls made under the given expression roots.
 
@@ -77,22 +101,18 @@ def expression_refs(roots) -> list[dict]:
         node, via, inside = stack.pop()
         if isinstance(node, ast.Name):
             if isinstance(node.ctx, ast.Load):
-                refs.append({"var": node.id, "callee": None, "via": sorted(via), "inside": _calls(inside)})
+                refs.append({"var": node.id, "callee": None, "via": _sorted(via), "inside": _calls(inside)})
             continue
         inner = inside
         if isinstance(node, ast.Call):
             parts = callee_parts(node.func)
-            refs.append({"var": None, "callee": parts, "via": sorted(via), "inside": _calls(inside)})
+            refs.append({"var": None, "callee": parts, "via": _sorted(via), "inside": _calls(inside)})
             inner = inside | {(parts["receiver"], parts["member"])}
         pending = [(child, via | {_label(node, field)}, inner) for field, child in _children(node)]
         stack.extend(reversed(pending))
     return refs
 
 
-def _calls(inside) -> list[dict]:
-    return [{"receiver": r, "member": m} for r, m in sorted(inside, key=lambda p: (p[0] or "", p[1] or ""))]
-
-
 def target_names(target: ast.AST) -> list[dict]:
     """Names stored by an assignment target, with the labels above them."""
     out: list[dict] = []
@@ -101,7 +121,7 @@ def target_names(target: ast.AST) -> list[dict]:
         node, via = stack.pop()
         if isinstance(node, ast.Name):
             if isinstance(node.ctx, ast.Store):
-                out.append({"name": node.id, "via": sorted(via)})
+                out.append({"name": node.id, "via": _sorted(via)})
             continue
         pending = [(child, via | {_label(node, field)}) for field, child in _children(node)]
         stack.extend(reversed(pending))

@@ -98,7 +98,7 @@ class CorpusAudit:
     @cached_property
     def taint(self) -> DataFrame:
         """``policy_id, key, seq, tag, hops`` for every tainted statement."""
-        return flow.propagate(self.stmts, self.seeds, self.edges, self.key).persist(_KEEP)
+        return flow.propagate(self.seeds, self.edges, self.key).persist(_KEEP)
 
     @cached_property
     def sinks(self) -> DataFrame:
