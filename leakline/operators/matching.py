@@ -23,6 +23,20 @@ def rules_are_small(rules: DataFrame, limit: int = BROADCAST_RULES_LIMIT) -> boo
     return rules.count() <= limit
 
 
+def materialise_rules(rules: DataFrame, limit: int = BROADCAST_RULES_LIMIT) -> tuple[DataFrame, bool]:
+    """The rule table, evaluated once, and whether it may be broadcast.
+
+    Rules come from policy documents, so a table of at most ``limit`` rows
+    is brought to the driver once and re-created as a local relation: every
+    later join then sees its exact size instead of re-parsing the policies.
+    A larger table is persisted and joined with ordinary shuffles.
+    """
+    head = rules.limit(limit + 1).collect()
+    if len(head) <= limit:
+        return rules.sparkSession.createDataFrame(head, rules.schema), True
+    return rules.persist(), False
+
+
 def checked_broadcast(df: DataFrame, small: bool | None) -> DataFrame:
     """``df`` with a broadcast hint when its rule table was found small."""
     if small is None:

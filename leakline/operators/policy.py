@@ -9,9 +9,10 @@ built-in rules by name; ``sink_patterns``, when present, replaces the
 built-in patterns, even when empty.  Unknown keys are ignored.
 
 The rule table has one row per (policy_id, kind, name) with kind
-``source``, ``sink`` or ``pattern``.  All of it is computed with Spark's
-JSON variant functions; a policy table is small, but nothing here
-collects it.
+``source``, ``sink`` or ``pattern``.  It is computed with Spark's JSON
+variant functions.  The rules of the policies an analysis asks for are
+bounded by their documents, so they are brought to the driver once,
+checked, and turned into a local table that joins can broadcast.
 """
 
 from __future__ import annotations
@@ -59,14 +60,6 @@ def _rule(kind: str, name: str, tags, advice) -> Column:
                     tags_col.alias("tags"), F.lit(advice).cast("string").alias("advice"))
 
 
-def _defaults(include_patterns: bool) -> Column:
-    rules = [_rule("source", n, [t], None) for n, t in DEFAULT_SOURCES]
-    rules += [_rule("sink", n, None, a) for n, a in DEFAULT_SINKS]
-    if include_patterns:
-        rules += [_rule("pattern", p, None, None) for p in DEFAULT_PATTERNS]
-    return F.array(*rules)
-
-
 def _parsed(policies: DataFrame) -> DataFrame:
     text = F.col("policy_json")
     doc = F.try_parse_json(text)
@@ -118,53 +111,82 @@ def policy_rejects(policies: DataFrame) -> DataFrame:
     return _with_verdict(policies).filter(F.col("reason").isNotNull()).select("policy_id", "reason")
 
 
+def _source_tags(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.array(F.variant_get(value, "$", "string"))) \
+        .otherwise(F.variant_get(value, "$", "array<string>"))
+
+
+def _no_tags(value: Column) -> Column:
+    return F.lit(None).cast("array<string>")
+
+
+def _no_advice(value: Column) -> Column:
+    return F.lit(None).cast("string")
+
+
+def _sink_advice(value: Column) -> Column:
+    return F.variant_get(value, "$", "string")
+
+
+def _kept_defaults(defaults: Column, given: Column) -> Column:
+    """Built-in rules whose name the policy does not override."""
+    return F.filter(defaults, lambda r: ~F.coalesce(F.map_contains_key(given, r["name"]), F.lit(False)))
+
+
+def _given(entries: Column, kind: str, tags, advice) -> Column:
+    return F.coalesce(F.transform(entries, lambda e: F.struct(
+        F.lit(kind).alias("kind"), e["key"].alias("name"), tags(e["value"]).alias("tags"),
+        advice(e["value"]).alias("advice"))), F.array().cast(_RULES_TYPE))
+
+
+_RULES_TYPE = "array<struct<kind:string,name:string,tags:array<string>,advice:string>>"
+
+
 def policy_rules(policies: DataFrame) -> DataFrame:
     """Rule rows of every accepted policy:
     ``policy_id, kind, name, tags, advice``.
 
     Tags are sorted and distinct (sources only); advice is set for sinks
-    only.  Names keep their case.
+    only.  Names keep their case.  One projection per policy row builds
+    its whole rule list, so no joins are needed.
     """
     ok = _with_verdict(policies).filter(F.col("reason").isNull())
-    has_patterns = F.col("patterns_raw").isNotNull()
+    default_sources = F.array(*[_rule("source", n, [t], None) for n, t in DEFAULT_SOURCES])
+    default_sinks = F.array(*[_rule("sink", n, None, a) for n, a in DEFAULT_SINKS])
+    default_patterns = F.array(*[_rule("pattern", p, None, None) for p in DEFAULT_PATTERNS])
+    given_patterns = F.coalesce(F.transform(F.col("patterns"), lambda v: F.struct(
+        F.lit("pattern").alias("kind"), F.variant_get(v, "$", "string").alias("name"),
+        F.lit(None).cast("array<string>").alias("tags"), F.lit(None).cast("string").alias("advice"))),
+        F.array().cast(_RULES_TYPE))
+    rules = F.concat(
+        _kept_defaults(default_sources, F.col("sources")),
+        _given(F.map_entries("sources"), "source", _source_tags, _no_advice),
+        _kept_defaults(default_sinks, F.col("sinks")),
+        _given(F.map_entries("sinks"), "sink", _no_tags, _sink_advice),
+        F.array_distinct(F.when(F.col("patterns_raw").isNull(), default_patterns).otherwise(given_patterns)),
+    )
+    return ok.select("policy_id", F.explode(rules).alias("r")).select(
+        "policy_id", "r.kind", "r.name", F.array_sort(F.array_distinct("r.tags")).alias("tags"), "r.advice")
 
-    defaults = ok.select(
-        "policy_id",
-        F.explode(F.when(has_patterns, _defaults(False)).otherwise(_defaults(True))).alias("r"),
-    ).select("policy_id", "r.*")
-
-    given_sources = ok.select("policy_id", F.explode("sources").alias("name", "value")).select(
-        "policy_id", F.lit("source").alias("kind"), "name",
-        F.when(F.schema_of_variant("value") == "STRING",
-               F.array(F.variant_get("value", "$", "string")))
-        .otherwise(F.variant_get("value", "$", "array<string>")).alias("tags"),
-        F.lit(None).cast("string").alias("advice"))
-    given_sinks = ok.select("policy_id", F.explode("sinks").alias("name", "value")).select(
-        "policy_id", F.lit("sink").alias("kind"), "name",
-        F.lit(None).cast("array<string>").alias("tags"),
-        F.variant_get("value", "$", "string").alias("advice"))
-    given_patterns = ok.select("policy_id", F.explode("patterns").alias("value")).select(
-        "policy_id", F.lit("pattern").alias("kind"),
-        F.variant_get("value", "$", "string").alias("name"),
-        F.lit(None).cast("array<string>").alias("tags"),
-        F.lit(None).cast("string").alias("advice")).distinct()
-
-    given = given_sources.unionByName(given_sinks).unionByName(given_patterns)
-    kept = defaults.join(given.select("policy_id", "kind", "name"),
-                         ["policy_id", "kind", "name"], "left_anti")
-    rules = kept.unionByName(given)
-    return rules.withColumn("tags", F.array_sort(F.array_distinct("tags")))
+
+# Most rules a set of requested policies may bring to the driver.
+MAX_POLICY_RULES = 100_000
 
 
 def rules_for(rules: DataFrame, policy_ids) -> DataFrame:
-    """Rules of the named policies; fails if one of them is not accepted."""
+    """Rules of the named policies as a small local table; fails if one of
+    them is not accepted.  Every policy is validated before any file is
+    analysed, and the rules are evaluated once here instead of in every
+    later join."""
     ids = [policy_ids] if isinstance(policy_ids, str) else list(policy_ids)
     chosen = rules.filter(F.col("policy_id").isin(*ids))
-    found = {r.policy_id for r in chosen.select("policy_id").distinct().collect()}
-    missing = [p for p in ids if p not in found]
+    rows = chosen.limit(MAX_POLICY_RULES + 1).collect()
+    if len(rows) > MAX_POLICY_RULES:
+        return chosen
+    missing = [p for p in ids if p not in {r.policy_id for r in rows}]
     if missing:
         raise PolicyRejected(f"policies not accepted or absent: {missing}")
-    return chosen
+    return rules.sparkSession.createDataFrame(rows, rules.schema)
 
 
 def policy_rule_diff(rules: DataFrame, before: str, after: str) -> DataFrame:

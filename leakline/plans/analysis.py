@@ -36,8 +36,7 @@ class CorpusAudit:
                  parsed: DataFrame | None = None):
         self.key = key
         self.files = routed(files)
-        self.rules = rules.persist(_KEEP)
-        self.small_rules = matching.rules_are_small(self.rules)
+        self.rules, self.small_rules = matching.materialise_rules(rules)
         self._stored = parsed
 
     # -- policy-free facts -------------------------------------------------

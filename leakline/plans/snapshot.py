@@ -38,6 +38,28 @@ def all_policies_audit(spark: SparkSession, folder: str) -> CorpusAudit:
 
 FINDING_COLUMNS = ["file_id", "seq", "line", "sink", "pii_types", "recommendation"]
 
+# Reference SQL (DuckDB dialect, tables registered as views).
+
+# Re-delivered snapshot rows per file id.
+DEDUPE_SNAPSHOT_SQL = """
+SELECT file_id, count(*) AS copies FROM source_files GROUP BY file_id HAVING count(*) > 1
+"""
+
+# Language of each distinct snapshot file from the last extension of its final path component.
+ROUTE_LANGUAGE_SQL = """
+WITH f AS (SELECT DISTINCT file_id, path FROM source_files),
+e AS (SELECT file_id, path,
+             lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^.+\\.([^.]*)$', 1)) AS ext
+      FROM f)
+SELECT file_id, path, CASE WHEN ext IN ('py', 'imp') THEN ext END AS lang FROM e
+"""
+
+# Distinct snapshot files with universal newlines.
+SCAN_SOURCES_SQL = """
+SELECT DISTINCT file_id, repo_id, path, regexp_replace(content, '\r\n?', '\n', 'g') AS content
+FROM source_files
+"""
+
 
 # -- files and facts --------------------------------------------------------
 
