@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakline.operators import extract, findings, flow, matching, statements
+from leakline.session import fresh_folder
 from leakline.sources.tables import routed
 
 _KEEP = StorageLevel.MEMORY_AND_DISK
@@ -43,10 +44,18 @@ class CorpusAudit:
     @cached_property
     def parsed(self) -> DataFrame:
         """One row per readable, supported file: statements or parse error.
-        Taken from a stored fact table when one was given."""
+
+        Taken from a stored fact table when one was given.  Otherwise the
+        files are parsed once and the facts written to a fresh folder in
+        the shared work area, then read back: every consumer reads the
+        stored table, a lost executor never forces a re-parse, and the
+        plans built on the facts stay small."""
         if self._stored is not None:
             return self._stored
-        return extract.parse_files(self.files, self.key).persist(_KEEP)
+        spark = self.files.sparkSession
+        folder = fresh_folder(spark, "facts")
+        extract.parse_files(self.files, self.key).write.parquet(folder)
+        return spark.read.parquet(folder)
 
     @cached_property
     def stmts(self) -> DataFrame:

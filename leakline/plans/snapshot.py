@@ -252,9 +252,10 @@ def top_leaky_files(spark: SparkSession, folder: str, k: int = 100) -> DataFrame
     """The k files with most findings (then most distinct tags, then
     lowest id)."""
     audit = snapshot_audit(spark, folder)
-    per_file = audit.findings_of(DEFAULT_POLICY).groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_findings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("pii_types")))).cast("bigint").alias("n_tags"))
+    found = audit.findings_of(DEFAULT_POLICY)
+    n_tags = found.select("file_id", F.explode("pii_types").alias("tag")).groupBy("file_id").agg(
+        F.countDistinct("tag").alias("n_tags"))
+    per_file = found.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_findings")).join(n_tags, "file_id")
     order = [F.desc("n_findings"), F.desc("n_tags"), F.asc("file_id")]
     top = per_file.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -337,9 +338,10 @@ def audit_all_policies(spark: SparkSession, folder: str) -> DataFrame:
     """Findings per accepted policy and file, from one parse of each file
     and one propagation for all policies."""
     audit = all_policies_audit(spark, folder)
-    return audit.findings.groupBy("policy_id", "file_id").agg(
-        F.count(F.lit(1)).alias("n_findings"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("pii_types")))).alias("tags"))
+    counts = audit.findings.groupBy("policy_id", "file_id").agg(F.count(F.lit(1)).alias("n_findings"))
+    tags = audit.findings.select("policy_id", "file_id", F.explode("pii_types").alias("tag")).distinct()
+    tag_sets = tags.groupBy("policy_id", "file_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    return counts.join(tag_sets, ["policy_id", "file_id"]).select("policy_id", "file_id", "n_findings", "tags")
 
 
 def policy_coverage(spark: SparkSession, folder: str) -> DataFrame:
