@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 from leakline import schemas
 from leakline.session import ship_package
 
+# Columns of a parsed-file table, stored or fresh.
+PARSED_COLUMNS = ["file_id", "path", "lang", "error_line", "error_message", "stmts"]
+
 # Files per Arrow batch handed back to Spark; keeps worker memory flat when
 # a partition holds many large files.
 _SLICE = 256
