@@ -73,17 +73,24 @@ def _walk_files(batches, key, with_origins):
 
     out_policy, out_key, out_seq, out_tag, out_val = [], [], [], [], []
     unit, state, node, cand = None, {}, None, {}
+    done = set()
     for batch in batches:
         cols = batch.to_pydict()
         for k, seq, policy_id, tag, src, dead in zip(
                 cols[key], cols["seq"], cols["policy_id"], cols["tag"], cols["src"], cols["dead_in"]):
             if k != unit or seq != node:
+                if k == unit and seq < node:
+                    raise RuntimeError(f"rows of unit {k} arrived out of statement order; "
+                                       "the propagation would be partial")
+                if k != unit and k in done:
+                    raise RuntimeError(f"rows of unit {k} arrived in two runs; the propagation would be partial")
                 if cand:
                     state[node] = cand
                 cand = {}
                 if k != unit:
                     if unit is not None:
                         flush(unit, state)
+                        done.add(unit)
                     unit, state = k, {}
                 node = seq
             if src is None:
