@@ -38,17 +38,19 @@ def reaching_links(reads: DataFrame, defs: DataFrame, key: str = "file_id") -> D
 def policy_edges(links: DataFrame, masked: DataFrame, key: str = "file_id") -> DataFrame:
     """Distinct edges ``key, src_seq, dst_seq`` with ``dead_in``: the
     policies under which every read behind the edge is inside a source
-    call, so the edge carries nothing there."""
-    per_edge = links.groupBy(key, "src_seq", "dst_seq").agg(F.count(F.lit(1)).alias("n_reads"))
-    masked_links = links.join(masked.withColumnRenamed("seq", "dst_seq"), [key, "dst_seq", "ref"])
-    masked_counts = masked_links.groupBy("policy_id", key, "src_seq", "dst_seq").agg(
-        F.count(F.lit(1)).alias("n_masked"))
-    dead = masked_counts.join(per_edge, [key, "src_seq", "dst_seq"]).filter(
-        F.col("n_masked") == F.col("n_reads")).groupBy(key, "src_seq", "dst_seq").agg(
-        F.collect_set("policy_id").alias("dead_in"))
-    return per_edge.join(dead, [key, "src_seq", "dst_seq"], "left").select(
-        key, "src_seq", "dst_seq",
-        F.coalesce(F.col("dead_in"), F.array().cast("array<string>")).alias("dead_in"))
+    call, so the edge carries nothing there.
+
+    Each read first gets the (usually empty) set of policies that mask it;
+    masked reads are rare, so that side is small.  One aggregation per
+    edge then intersects the sets of its reads, which are few (the reads
+    of one name in one statement)."""
+    per_read = masked.withColumnRenamed("seq", "dst_seq").groupBy(key, "dst_seq", "ref").agg(
+        F.collect_set("policy_id").alias("masked_in"))
+    reads = links.join(per_read, [key, "dst_seq", "ref"], "left").select(
+        key, "src_seq", "dst_seq", F.coalesce("masked_in", F.array().cast("array<string>")).alias("masked_in"))
+    per_edge = reads.groupBy(key, "src_seq", "dst_seq").agg(F.collect_list("masked_in").alias("sets"))
+    dead = F.aggregate(F.col("sets"), F.col("sets")[0], lambda acc, x: F.array_intersect(acc, x))
+    return per_edge.select(key, "src_seq", "dst_seq", dead.alias("dead_in"))
 
 
 def edges_for(edges: DataFrame, policy_id: str, key: str = "file_id") -> DataFrame:

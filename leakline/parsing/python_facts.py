@@ -53,15 +53,34 @@ def _label(node: ast.AST, field: str) -> str:
     return f"{owner}.{field}"
 
 
-def _children(node: ast.AST):
-    for field, value in ast.iter_fields(node):
+def _children(node: ast.AST) -> list:
+    """``(field, child)`` pairs of a node's syntax children, in field order."""
+    out = []
+    for field in node._fields:
+        value = getattr(node, field, None)
         if isinstance(value, ast.AST):
             if not isinstance(value, _SKIP_TYPES):
-                yield field, value
+                out.append((field, value))
         elif isinstance(value, list):
             for item in value:
                 if isinstance(item, ast.AST) and not isinstance(item, _SKIP_TYPES):
-                    yield field, item
+                    out.append((field, item))
+    return out
+
+
+_EXTENDED: dict = {}
+
+
+def _extended(via: frozenset, node: ast.AST, field: str) -> frozenset:
+    """``via`` plus the label of ``node.field``; the same few sets recur, so
+    memoised."""
+    key = (via, type(node.op) if isinstance(node, ast.BinOp) else type(node), field)
+    out = _EXTENDED.get(key)
+    if out is None:
+        out = via | {_label(node, field)}
+        if len(_EXTENDED) < 100_000:
+            _EXTENDED[key] = out
+    return out
 
 
 _SORTED: dict = {}
@@ -99,16 +118,19 @@ def expression_refs(roots) -> list[dict]:
     stack = [(node, frozenset(via), frozenset()) for node, via in reversed(list(roots))]
     while stack:
         node, via, inside = stack.pop()
-        if isinstance(node, ast.Name):
+        kind = type(node)
+        if kind is ast.Constant:
+            continue
+        if kind is ast.Name:
             if isinstance(node.ctx, ast.Load):
                 refs.append({"var": node.id, "callee": None, "via": _sorted(via), "inside": _calls(inside)})
             continue
         inner = inside
-        if isinstance(node, ast.Call):
+        if kind is ast.Call:
             parts = callee_parts(node.func)
             refs.append({"var": None, "callee": parts, "via": _sorted(via), "inside": _calls(inside)})
             inner = inside | {(parts["receiver"], parts["member"])}
-        pending = [(child, via | {_label(node, field)}, inner) for field, child in _children(node)]
+        pending = [(child, _extended(via, node, field), inner) for field, child in _children(node)]
         stack.extend(reversed(pending))
     return refs
 
@@ -123,7 +145,7 @@ def target_names(target: ast.AST) -> list[dict]:
             if isinstance(node.ctx, ast.Store):
                 out.append({"name": node.id, "via": _sorted(via)})
             continue
-        pending = [(child, via | {_label(node, field)}) for field, child in _children(node)]
+        pending = [(child, _extended(via, node, field)) for field, child in _children(node)]
         stack.extend(reversed(pending))
     return out
 
