@@ -38,7 +38,7 @@ def all_policies_audit(spark: SparkSession, folder: str) -> CorpusAudit:
 
 FINDING_COLUMNS = ["file_id", "seq", "line", "sink", "pii_types", "recommendation"]
 
-# Reference SQL (DuckDB dialect, tables registered as views).
+# Cross-check SQL (DuckDB dialect, tables registered as views).
 
 # Re-delivered snapshot rows per file id.
 DEDUPE_SNAPSHOT_SQL = """
