@@ -172,21 +172,37 @@ def policy_rules(policies: DataFrame) -> DataFrame:
 # Most rules a set of requested policies may bring to the driver.
 MAX_POLICY_RULES = 100_000
 
+# Columns of a rule table.
+RULES_SCHEMA = "policy_id string, kind string, name string, tags array<string>, advice string"
 
-def rules_for(rules: DataFrame, policy_ids) -> DataFrame:
-    """Rules of the named policies as a small local table; fails if one of
-    them is not accepted.  Every policy is validated before any file is
-    analysed, and the rules are evaluated once here instead of in every
-    later join."""
+
+def pick_rules(spark, rows: list, policy_ids) -> DataFrame:
+    """Rules of the named policies from collected rule rows, as a small
+    local table; fails if one of them is not accepted."""
+    ids = [policy_ids] if isinstance(policy_ids, str) else list(policy_ids)
+    picked = [r for r in rows if r.policy_id in ids]
+    missing = [p for p in ids if p not in {r.policy_id for r in picked}]
+    if missing:
+        raise PolicyRejected(f"policies not accepted or absent: {missing}")
+    return spark.createDataFrame(picked, RULES_SCHEMA)
+
+
+def requested_rules(rules: DataFrame, policy_ids) -> tuple[DataFrame, bool]:
+    """Rules of the named policies and whether they form a checked-small
+    local table.  Every policy is validated before any file is analysed,
+    and the rules are evaluated once here instead of in every later join.
+    Beyond ``MAX_POLICY_RULES`` rows the rules stay distributed."""
     ids = [policy_ids] if isinstance(policy_ids, str) else list(policy_ids)
     chosen = rules.filter(F.col("policy_id").isin(*ids))
     rows = chosen.limit(MAX_POLICY_RULES + 1).collect()
     if len(rows) > MAX_POLICY_RULES:
-        return chosen
-    missing = [p for p in ids if p not in {r.policy_id for r in rows}]
-    if missing:
-        raise PolicyRejected(f"policies not accepted or absent: {missing}")
-    return rules.sparkSession.createDataFrame(rows, rules.schema)
+        return chosen, False
+    return pick_rules(rules.sparkSession, rows, ids), True
+
+
+def rules_for(rules: DataFrame, policy_ids) -> DataFrame:
+    """Rules of the named policies (see ``requested_rules``)."""
+    return requested_rules(rules, policy_ids)[0]
 
 
 def policy_rule_diff(rules: DataFrame, before: str, after: str) -> DataFrame:

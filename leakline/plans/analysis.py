@@ -31,13 +31,18 @@ class CorpusAudit:
     columns are carried into verdicts.  ``rules`` is a ``policy_rules``
     table (already restricted to the policies wanted).  ``parsed`` is an
     optional stored fact table for the same files, which skips parsing.
+    ``small_rules`` says whether ``rules`` is already a checked-small local
+    table; when not given, the rules are counted and materialised here.
     """
 
     def __init__(self, files: DataFrame, rules: DataFrame, key: str = "file_id",
-                 parsed: DataFrame | None = None):
+                 parsed: DataFrame | None = None, small_rules: bool | None = None):
         self.key = key
         self.files = routed(files)
-        self.rules, self.small_rules = matching.materialise_rules(rules)
+        if small_rules is None:
+            self.rules, self.small_rules = matching.materialise_rules(rules)
+        else:
+            self.rules, self.small_rules = rules, small_rules
         self._stored = parsed
 
     # -- policy-free facts -------------------------------------------------

@@ -24,16 +24,49 @@ def stored_rules(spark: SparkSession, folder: str) -> DataFrame:
     return policy.policy_rules(tables.policies(spark, folder))
 
 
+# Accepted rule rows per (application, policy table, table fingerprint).
+_RULE_ROWS: dict = {}
+
+
+def accepted_rule_rows(spark: SparkSession, folder: str) -> list | None:
+    """Rule rows of every accepted stored policy, validated once per
+    session and version of the policy table (its size, file count and
+    modification time); None when they exceed the local limit."""
+    from leakline import storage
+
+    path = tables.table_path(folder, "scan_policies")
+    key = (spark.sparkContext.applicationId, path, storage.fingerprint(spark, path))
+    if key not in _RULE_ROWS:
+        rows = stored_rules(spark, folder).limit(policy.MAX_POLICY_RULES + 1).collect()
+        _RULE_ROWS[key] = rows if len(rows) <= policy.MAX_POLICY_RULES else None
+    return _RULE_ROWS[key]
+
+
+def chosen_rules(spark: SparkSession, folder: str, policy_ids=None) -> tuple[DataFrame, bool]:
+    """Rules of the named stored policies (every accepted one when None)
+    and whether they are a checked-small local table."""
+    rows = accepted_rule_rows(spark, folder)
+    if rows is None:
+        rules = stored_rules(spark, folder)
+        if policy_ids is None:
+            return rules, False
+        return policy.requested_rules(rules, policy_ids)
+    if policy_ids is None:
+        return spark.createDataFrame(rows, policy.RULES_SCHEMA), True
+    return policy.pick_rules(spark, rows, policy_ids), True
+
+
 def snapshot_audit(spark: SparkSession, folder: str, policy_ids=(DEFAULT_POLICY,)) -> CorpusAudit:
     """The snapshot (copies collapsed) analysed under the named policies."""
-    rules = policy.rules_for(stored_rules(spark, folder), list(policy_ids))
+    rules, small = chosen_rules(spark, folder, list(policy_ids))
     files = tables.snapshot_rows(spark, folder).select("file_id", "repo_id", "path", "content")
-    return CorpusAudit(files, rules)
+    return CorpusAudit(files, rules, small_rules=small)
 
 
 def all_policies_audit(spark: SparkSession, folder: str) -> CorpusAudit:
     files = tables.snapshot_rows(spark, folder).select("file_id", "repo_id", "path", "content")
-    return CorpusAudit(files, stored_rules(spark, folder))
+    rules, small = chosen_rules(spark, folder)
+    return CorpusAudit(files, rules, small_rules=small)
 
 
 FINDING_COLUMNS = ["file_id", "seq", "line", "sink", "pii_types", "recommendation"]
@@ -330,7 +363,7 @@ def policy_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def policy_rule_diff(spark: SparkSession, folder: str, before: str = DEFAULT_POLICY,
                      after: str = "strict-egress") -> DataFrame:
-    rules = policy.rules_for(stored_rules(spark, folder), [before, after])
+    rules, _ = chosen_rules(spark, folder, [before, after])
     return policy.policy_rule_diff(rules, before, after)
 
 

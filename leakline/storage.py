@@ -23,6 +23,15 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Total bytes, file count and modification time of a stored table:
+    enough to tell whether it changed since it was last read."""
+    fs, hpath = _fs(spark, path)
+    summary = fs.getContentSummary(hpath)
+    return (int(summary.getLength()), int(summary.getFileCount()),
+            int(fs.getFileStatus(hpath).getModificationTime()))
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes stored under a path."""
     fs, hpath = _fs(spark, path)
