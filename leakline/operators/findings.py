@@ -65,6 +65,15 @@ def render_reports(analysed: DataFrame, findings: DataFrame, key: str = "file_id
         key, "path", F.coalesce(F.rtrim(text), F.lit(NO_LEAKS)).alias("report"))
 
 
+def write_reports(reports: DataFrame, out: str) -> None:
+    """Write reports (with ``repo_id``) to one folder per repository.
+
+    Rows are only sorted within their partitions, not moved: a repository
+    holding a large share of all files is written by every task that holds
+    some of its files, never by a single one."""
+    reports.sortWithinPartitions("repo_id").write.mode("overwrite").partitionBy("repo_id").parquet(out)
+
+
 def policy_impact(before: DataFrame, after: DataFrame, key: str = "file_id") -> DataFrame:
     """Findings that switching policies adds or removes, as multisets of
     whole finding rows: ``key, seq, line, sink, pii_types, recommendation,

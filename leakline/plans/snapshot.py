@@ -15,6 +15,7 @@ from leakline.functions.callees import resolved_name
 from leakline.operators import findings as findings_ops
 from leakline.operators import flow, matching, policy, statements
 from leakline.plans.analysis import CorpusAudit
+from leakline.session import fresh_folder
 from leakline.sources import tables
 
 DEFAULT_POLICY = "default"
@@ -115,9 +116,12 @@ def dedupe_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot files that cannot be analysed: ``file_id, path,
-    error_kind, line``."""
+    error_kind, line``, written as a quarantine table (with the parser's
+    message) and read back."""
     audit = snapshot_audit(spark, folder)
-    return audit.errors.select("file_id", "path", "error_kind", "line")
+    out = fresh_folder(spark, "quarantine")
+    audit.errors.write.parquet(out)
+    return spark.read.parquet(out).select("file_id", "path", "error_kind", "line")
 
 
 def extract_statement_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,9 +280,13 @@ def file_verdicts(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POL
 
 
 def render_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One text report per analysed file under the default policy."""
+    """One text report per analysed file under the default policy, written
+    to one folder per repository and read back."""
     audit = snapshot_audit(spark, folder)
-    return findings_ops.render_reports(audit.analysed, audit.findings_of(DEFAULT_POLICY))
+    reports = findings_ops.render_reports(audit.analysed, audit.findings_of(DEFAULT_POLICY))
+    out = fresh_folder(spark, "reports")
+    findings_ops.write_reports(reports.join(audit.files.select("file_id", "repo_id"), "file_id"), out)
+    return spark.read.parquet(out).select("file_id", "path", "report")
 
 
 def top_leaky_files(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
