@@ -23,7 +23,8 @@ import re
 
 from leakline.parsing.python_facts import ParseFailure, _calls, _sorted
 
-# Token kinds, tried in this order at every position.
+# Token kinds, tried in this order at every position; ``bad`` catches any
+# other character.
 _TOKENS = re.compile(
     r"(?P<assign>:=)"
     r"|(?P<lpar>\()"
@@ -35,25 +36,26 @@ _TOKENS = re.compile(
     r"|(?P<newline>\n)"
     r"|(?P<blank>[ \t]+)"
     r"|(?P<comment>#[^\n]*)"
+    r"|(?P<bad>.)",
+    re.DOTALL,
 )
 
 
 def _scan(source: str) -> list[tuple[str, str, int]]:
     tokens = []
+    append = tokens.append
     line = 1
-    pos = 0
-    end = len(source)
-    while pos < end:
-        match = _TOKENS.match(source, pos)
-        if match is None:
-            raise ParseFailure(f"unexpected character {source[pos]!r}", line)
+    for match in _TOKENS.finditer(source):
         kind = match.lastgroup
         if kind == "newline":
-            tokens.append((kind, "\n", line))
+            append((kind, "\n", line))
             line += 1
-        elif kind not in ("blank", "comment"):
-            tokens.append((kind, match.group(), line))
-        pos = match.end()
+        elif kind == "blank" or kind == "comment":
+            continue
+        elif kind == "bad":
+            raise ParseFailure(f"unexpected character {match.group()!r}", line)
+        else:
+            append((kind, match.group(), line))
     tokens.append(("eof", "", line))
     return tokens
 
