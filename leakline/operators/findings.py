@@ -71,7 +71,7 @@ def write_reports(reports: DataFrame, out: str) -> None:
     Rows are only sorted within their partitions, not moved: a repository
     holding a large share of all files is written by every task that holds
     some of its files, never by a single one."""
-    reports.sortWithinPartitions("repo_id").write.mode("overwrite").partitionBy("repo_id").parquet(out)
+    reports.sortWithinPartitions("repo_id").write.partitionBy("repo_id").parquet(out)
 
 
 def policy_impact(before: DataFrame, after: DataFrame, key: str = "file_id") -> DataFrame:

@@ -36,3 +36,43 @@ def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes stored under a path."""
     fs, hpath = _fs(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def commit(spark: SparkSession, marker: str, target: str) -> None:
+    """Publish ``target`` (a finished output folder) under ``marker``.
+
+    Outputs are written to a new folder per attempt and only become
+    visible through their marker, so an interrupted attempt never needs to
+    be deleted and a finished one is never rewritten."""
+    fs, hpath = _fs(spark, marker)
+    stream = fs.create(hpath, True)
+    stream.writeUTF(target)
+    stream.close()
+
+
+def committed(spark: SparkSession, marker: str) -> str | None:
+    """The output folder published under ``marker``, if any."""
+    fs, hpath = _fs(spark, marker)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def committed_all(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Output folders published by markers named ``prefix*`` in ``folder``."""
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    return [committed(spark, f"{folder.rstrip('/')}/{n}") for n in names if n.startswith(prefix)]
+
+
+def attempt_folder(base: str) -> str:
+    """A new, unique folder name for one attempt at writing ``base``."""
+    import uuid
+
+    return f"{base}-{uuid.uuid4().hex[:12]}"
