@@ -12,17 +12,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Total bytes, file count and modification time of a stored table:
     enough to tell whether it changed since it was last read."""
