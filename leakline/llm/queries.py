@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import vector_search
+from leakline.llm import near_duplicates, vector_search
 from leakline.llm.tables import read
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, against all others."""
     return vector_search.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates at a similarity of 85 %."""
+    return near_duplicates.near_duplicates(read(spark, folder, "documents"), percent=85)
