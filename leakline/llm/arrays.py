@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer document forms a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 
 U64 = np.uint64
 _ODD = 0x9E3779B97F4A7C15
@@ -55,7 +55,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     The hash is a polynomial over the values, taken from prefix sums, so all
     spans cost two lookups each whatever their length.
     """
-    size = SLICE_BYTES * 2
+    size = SLICE_BYTES
     while size <= len(values):
         size *= 2
     power, inverse = _tables(size)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import near_duplicates, vector_search
+from leakline.llm import near_duplicates, packing, token_store, vector_search
 from leakline.llm.tables import read
+from leakline.session import fresh_folder
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> str:
+    """The text of a vocabulary file, by default from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +26,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates at a similarity of 85 %."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"), percent=85)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return packing.pack(read(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the ids of all documents to a token store and describes each document as read back."""
+    path = fresh_folder(spark, "token-store")
+    token_store.write(read(spark, folder, "documents"), path, vocabulary_file("byte_bpe_50k.json"))
+    return token_store.read(spark, path)
