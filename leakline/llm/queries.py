@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import near_duplicates, packing, token_store, vector_search
+from leakline.llm import near_duplicates, packing, quality_rules, token_store, vector_search
 from leakline.llm.tables import read
 from leakline.session import fresh_folder
 
@@ -38,3 +38,11 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token-store")
     token_store.write(read(spark, folder, "documents"), path, vocabulary_file("byte_bpe_50k.json"))
     return token_store.read(spark, path)
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and whether the rules keep it."""
+    judged = quality_rules.judge(read(spark, folder, "documents").select("doc_id", "text"))
+    failed = quality_rules.RULES["short"]() | quality_rules.RULES["repeated words"]()
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), "kept", "rejected_by")
