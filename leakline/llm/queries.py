@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import near_duplicates, packing, quality_rules, token_store, vector_search
-from leakline.llm.tables import read
+from leakline.llm import language_id, near_duplicates, packing, quality_rules, token_store, vector_search
+from leakline.llm.tables import read, remainder
 from leakline.session import fresh_folder
 
 
@@ -46,3 +46,10 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     failed = quality_rules.RULES["short"]() | quality_rules.RULES["repeated words"]()
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), "kept", "rejected_by")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    held_out = remainder("doc_id", 4) == 2
+    found = language_id.identify(read(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
