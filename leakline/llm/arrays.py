@@ -87,22 +87,23 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(is_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true values, and each document's first run.
+def word_spans(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal values other than 0, and each document's first run.
 
     A run never crosses a document border.  The third array has one entry more
     than there are documents.
     """
-    if not len(is_word):
+    if not len(kinds):
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(len(offsets), dtype=np.int64)
-    first, last = is_word.copy(), is_word.copy()
-    first[1:] &= ~is_word[:-1]
-    last[:-1] &= ~is_word[1:]
+    inside, change = kinds != 0, kinds[1:] != kinds[:-1]
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= change
+    last[:-1] &= change
     filled = offsets[1:] > offsets[:-1]
     heads, tails = offsets[:-1][filled], offsets[1:][filled] - 1
-    first[heads] = is_word[heads]
-    last[tails] = is_word[tails]
+    first[heads] = inside[heads]
+    last[tails] = inside[tails]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 

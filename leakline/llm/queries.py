@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import language_id, near_duplicates, packing, quality_rules, token_store, vector_search
+from leakline.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, token_store, toxicity, vector_search
 from leakline.llm.tables import read, remainder
 from leakline.session import fresh_folder
 
@@ -53,3 +53,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     found = language_id.identify(read(spark, folder, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learned quality, from three of four folds of the labels."""
+    held_out = remainder("doc_id", 4) == 2
+    found = quality_classifier.score(read(spark, folder, "documents"), read(spark, folder, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from four of five folds of the labels."""
+    held_out = remainder("doc_id", 5) == 0
+    found = toxicity.score(read(spark, folder, "documents"), read(spark, folder, "labels"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
