@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakline.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, token_store, toxicity, vector_search
+from leakline.llm import (
+    language_id,
+    license_scan,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sql_bpe,
+    token_store,
+    toxicity,
+    vector_search,
+)
 from leakline.llm.tables import read, remainder
 from leakline.session import fresh_folder
 
@@ -67,3 +78,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     found = toxicity.score(read(spark, folder, "documents"), read(spark, folder, "labels"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or carries a notice of."""
+    return license_scan.scan(read(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text decoded from them."""
+    return sql_bpe.encode_and_decode(read(spark, folder, "documents"), vocabulary_file("byte_bpe_multi_50k.tiktoken"))
