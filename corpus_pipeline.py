@@ -12,27 +12,32 @@ from pyspark.sql import functions as F
 from leakline.llm import language_id, near_duplicates, packing, quality_rules
 from leakline.llm.queries import vocabulary_file
 from leakline.llm.tables import read, stored
+from leakline.session import ship_package
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the collection's own ``lang`` column teaches."""
-    found = language_id.identify(docs, F.lit(True), keep=docs.columns)
-    return found.where("not rejected").select(docs.columns)
+    ship_package(spark)
+    whole = docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
+    return language_id.identify(whole, F.lit(True), keep=["document"]).where("not rejected").select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    ship_package(spark)
+    return quality_rules.keep(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    ship_package(spark)
     dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' pieces with their places in training sequences of 2048 tokens."""
+    ship_package(spark)
     return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"))
 
 

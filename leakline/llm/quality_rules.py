@@ -107,3 +107,12 @@ def judge(docs: DataFrame) -> DataFrame:
     chain = reduce(lambda rest, name: F.when(RULES[name](), F.lit(name)).otherwise(rest),
                    reversed(cascade(docs)), F.lit(None).cast("string"))
     return described(docs).withColumn("rejected_by", chain).withColumn("kept", F.col("rejected_by").isNull())
+
+
+def keep(docs: DataFrame) -> DataFrame:
+    """The documents that no rule rejects, with their own columns."""
+    # The row number keeps the filter above the counts.  Pushed below them, it would repeat
+    # their expressions for every use.
+    whole = docs.select("text", F.struct("*").alias("_document"))
+    numbered = judge(whole).withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(F.col("kept") & (F.col("_row") >= 0)).select("_document.*")
