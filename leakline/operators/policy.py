@@ -62,7 +62,9 @@ def _rule(kind: str, name: str, tags, advice) -> Column:
 
 def _parsed(policies: DataFrame) -> DataFrame:
     text = F.col("policy_json")
-    doc = F.try_parse_json(text)
+    # Read as the first item of a list, so that text after the document makes it malformed.
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    doc = F.when(F.size(pair) == 2, pair[0])
     return policies.select(
         "policy_id",
         text.alias("text"),
@@ -78,23 +80,29 @@ def _parsed(policies: DataFrame) -> DataFrame:
     )
 
 
+def _string_list(value: Column) -> Column:
+    """Whether a value is a list of strings only; a null item makes it false."""
+    items = F.coalesce(F.try_variant_get(value, "$", "array<string>"), F.array().cast("array<string>"))
+    return F.schema_of_variant(value).isin(*_STRING_LISTS) & F.forall(items, lambda item: item.isNotNull())
+
+
 def _shape_ok() -> Column:
     kind = F.schema_of_variant
     obj = F.startswith(kind(F.col("doc")), F.lit("OBJECT<"))
     sources_ok = F.col("sources_raw").isNull() | (
         F.startswith(kind(F.col("sources_raw")), F.lit("OBJECT<")) & F.forall(
             F.map_values("sources"),
-            lambda v: kind(v).isin("STRING", *_STRING_LISTS)))
+            lambda v: (kind(v) == "STRING") | _string_list(v)))
     sinks_ok = F.col("sinks_raw").isNull() | (
         F.startswith(kind(F.col("sinks_raw")), F.lit("OBJECT<")) & F.forall(
             F.map_values("sinks"), lambda v: kind(v) == "STRING"))
-    patterns_ok = F.col("patterns_raw").isNull() | kind(F.col("patterns_raw")).isin(*_STRING_LISTS)
+    patterns_ok = F.col("patterns_raw").isNull() | _string_list(F.col("patterns_raw"))
     return obj & sources_ok & sinks_ok & patterns_ok
 
 
 def _with_verdict(policies: DataFrame) -> DataFrame:
     parsed = _parsed(policies)
-    reason = (F.when(F.col("text").isNull() | (F.trim("text") == ""), F.lit("missing"))
+    reason = (F.when(F.col("text").isNull() | F.col("text").rlike(r"^\s*$"), F.lit("missing"))
               .when(F.col("doc").isNull(), F.lit("malformed"))
               .when(~_shape_ok(), F.lit("shape")))
     return parsed.withColumn("reason", reason)
@@ -196,6 +204,9 @@ def requested_rules(rules: DataFrame, policy_ids) -> tuple[DataFrame, bool]:
     chosen = rules.filter(F.col("policy_id").isin(*ids))
     rows = chosen.limit(MAX_POLICY_RULES + 1).collect()
     if len(rows) > MAX_POLICY_RULES:
+        accepted = {r.policy_id for r in chosen.select("policy_id").distinct().collect()}
+        if missing := [p for p in ids if p not in accepted]:
+            raise PolicyRejected(f"policies not accepted or absent: {missing}")
         return chosen, False
     return pick_rules(rules.sparkSession, rows, ids), True
 

@@ -60,119 +60,81 @@ def _scan(source: str) -> list[tuple[str, str, int]]:
     return tokens
 
 
-class _Reader:
-    def __init__(self, tokens):
-        self.tokens = tokens
-        self.pos = 0
-
-    def kind(self, ahead: int = 0) -> str:
-        index = min(self.pos + ahead, len(self.tokens) - 1)
-        return self.tokens[index][0]
-
-    def take(self, kind: str):
-        token = self.tokens[self.pos]
-        if token[0] != kind:
-            raise ParseFailure(f"expected {kind}, found {token[0]} {token[1]!r}", token[2])
-        self.pos += 1
-        return token
-
-    def fail(self, what: str):
-        token = self.tokens[self.pos]
-        raise ParseFailure(f"{what}, found {token[0]} {token[1]!r}", token[2])
-
-    def statements(self) -> list[dict]:
-        rows = []
-        while True:
-            while self.kind() == "newline":
-                self.pos += 1
-            if self.kind() == "eof":
-                return rows
-            row = self.statement()
-            row["seq"] = len(rows) + 1
-            rows.append(row)
-
-    def statement(self) -> dict:
-        if self.kind() != "name":
-            self.fail("expected a statement")
-        follower = self.kind(1)
-        name, line = self.tokens[self.pos][1], self.tokens[self.pos][2]
-        if follower == "assign":
-            self.pos += 2
-            refs = self.expression(_NO_LABELS, _NO_CALLS)
-            self.end_of_statement()
-            return {"line": line, "kind": "assign", "blocks": [], "callee": None,
-                    "targets": [{"name": name, "via": []}], "refs": _finish(refs)}
-        if follower == "lpar":
-            self.pos += 2
-            refs = self.arguments(_NO_LABELS, _NO_CALLS)
-            self.take("rpar")
-            self.end_of_statement()
-            return {"line": line, "kind": "call", "blocks": [],
-                    "callee": {"receiver": None, "member": name}, "targets": [], "refs": _finish(refs)}
-        self.fail(f"expected ':=' or '(' after {name!r}")
-
-    def end_of_statement(self):
-        if self.kind() == "newline":
-            self.pos += 1
-        elif self.kind() != "eof":
-            self.fail("expected end of line")
-
-    def arguments(self, via, inside) -> list[tuple]:
-        refs: list[tuple] = []
-        if self.kind() == "rpar":
-            return refs
-        labels = via | _ARGS
-        refs += self.expression(labels, inside)
-        while self.kind() == "comma":
-            self.pos += 1
-            refs += self.expression(labels, inside)
-        return refs
-
-    def expression(self, via, inside) -> list[tuple]:
-        """Refs of ``term (+ term)*`` as ``(var, call, labels, inside)``."""
-        parts = [self.term(inside)]
-        while self.kind() == "plus":
-            self.pos += 1
-            parts.append(self.term(inside))
-        if len(parts) == 1:
-            return [(v, c, via | lab, ins) for v, c, lab, ins in parts[0]]
-        refs: list[tuple] = []
-        last = len(parts) - 1
-        for index, part in enumerate(parts):
-            side = _BOTH if 0 < index < last else (_LEFT if index == 0 else _RIGHT)
-            refs += [(v, c, via | side | lab, ins) for v, c, lab, ins in part]
-        return refs
-
-    def term(self, inside) -> list[tuple]:
-        """Refs of one term, with labels relative to the term."""
-        kind = self.kind()
-        if kind == "string":
-            self.pos += 1
-            return []
-        if kind == "name":
-            name = self.tokens[self.pos][1]
-            if self.kind(1) == "lpar":
-                self.pos += 2
-                args = self.arguments(_NO_LABELS, inside | {name})
-                self.take("rpar")
-                return [(None, name, _NO_LABELS, inside)] + args
-            self.pos += 1
-            return [(name, None, _NO_LABELS, inside)]
-        self.fail("expected a string, name or call")
-
-
-_NO_LABELS = frozenset()
 _NO_CALLS = frozenset()
-_ARGS = frozenset({"Call.args"})
-_LEFT = frozenset({"Add.left"})
-_RIGHT = frozenset({"Add.right"})
-_BOTH = frozenset({"Add.left", "Add.right"})
+_ENDS = ("newline", "eof")
 
 
-def _finish(refs: list[tuple]) -> list[dict]:
-    return [{"var": var, "callee": None if call is None else {"receiver": None, "member": call},
-             "via": _sorted(labels), "inside": _calls(frozenset((None, n) for n in inside))}
-            for var, call, labels, inside in refs]
+def _fail(expected: str, token: tuple[str, str, int]):
+    raise ParseFailure(f"expected {expected}, found {token[0]} {token[1]!r}", token[2])
+
+
+def _label_sides(refs: list[dict], terms: list[int]) -> None:
+    """Labels every ref of a sum by the side of ``+`` on which its term stands.
+
+    ``terms`` holds where the refs of each term begin.  ``a + b + c`` reads
+    as ``(a + b) + c``, so a middle term is on the right of one and the left
+    of another.
+    """
+    for number, (low, high) in enumerate(zip(terms, [*terms[1:], len(refs)])):
+        sides = {"Add.left"} if number < len(terms) - 1 else set()
+        if number:
+            sides.add("Add.right")
+        if sides:
+            for ref in refs[low:high]:
+                ref["via"] |= sides
+
+
+def _reads(tokens: list[tuple[str, str, int]], at: int, arguments: bool) -> tuple[list[dict], int]:
+    """The refs of a statement whose value, or whose argument list, begins at
+    ``at``, and where the next statement begins.
+
+    One pass over the tokens with a stack of the calls that are still open,
+    so nesting may be as deep as the file likes.
+    """
+    refs: list[dict] = []
+    terms, inside = [0], _NO_CALLS
+    open_calls = [(terms, inside)] if arguments else []
+    term_due, may_close = True, arguments
+    while True:
+        token = tokens[at]
+        kind, text, _ = token
+        at += 1
+        if kind == "rpar" and open_calls and (may_close or not term_due):
+            _label_sides(refs, terms)
+            terms, inside = open_calls.pop()
+            term_due = may_close = False
+            if arguments and not open_calls:
+                if tokens[at][0] not in _ENDS:
+                    _fail("the end of the line", tokens[at])
+                return refs, at
+        elif term_due and kind == "string":
+            term_due = may_close = False
+        elif term_due and kind == "name":
+            called = tokens[at][0] == "lpar"
+            refs.append({"name": text, "called": called, "inside": inside,
+                         "via": {"Call.args"} if open_calls else set()})
+            if called:
+                at += 1
+                open_calls.append((terms, inside))
+                terms, inside = [len(refs)], inside | {text}
+            term_due = may_close = called
+        elif term_due:
+            _fail("a string, name or call", token)
+        elif kind == "plus":
+            terms.append(len(refs))
+            term_due = True
+        elif kind == "comma" and open_calls:
+            _label_sides(refs, terms)
+            terms, term_due = [len(refs)], True
+        elif kind in _ENDS and not open_calls:
+            _label_sides(refs, terms)
+            return refs, at - 1
+        else:
+            _fail("')' or ','" if open_calls else "the end of the line", token)
+
+
+def _call(name: str) -> dict:
+    return {"receiver": None, "member": name}
 
 
 def imp_statements(source: str) -> list[dict]:
@@ -180,7 +142,20 @@ def imp_statements(source: str) -> list[dict]:
 
     Raises ``ParseFailure`` on any lexical or grammatical error.
     """
-    try:
-        return _Reader(_scan(source)).statements()
-    except RecursionError:
-        raise ParseFailure("expression nested too deeply", None) from None
+    tokens, rows, at = _scan(source), [], 0
+    while tokens[at][0] != "eof":
+        kind, name, line = tokens[at]
+        if kind == "newline":
+            at += 1
+            continue
+        form = tokens[at + 1][0]
+        if kind != "name" or form not in ("assign", "lpar"):
+            _fail("a statement", tokens[at])
+        refs, at = _reads(tokens, at + 2, arguments=form == "lpar")
+        rows.append({
+            "seq": len(rows) + 1, "line": line, "kind": "assign" if form == "assign" else "call", "blocks": [],
+            "callee": _call(name) if form == "lpar" else None,
+            "targets": [{"name": name, "via": []}] if form == "assign" else [],
+            "refs": [{"var": None if r["called"] else r["name"], "callee": _call(r["name"]) if r["called"] else None,
+                      "via": _sorted(frozenset(r["via"])), "inside": _calls(frozenset((None, n) for n in r["inside"]))} for r in refs]})
+    return rows

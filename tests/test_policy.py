@@ -17,7 +17,12 @@ DOCS = {
     "empty_pattern": '{"sink_patterns": [""]}',
     "upper_pattern": '{"sink_patterns": ["Kafka", "kafka"]}',
     "blank": "   ",
+    "white_space": "\n\t ",
     "null_text": None,
+    "trailing": "{} trailing",
+    "two_documents": "{}{}",
+    "null_tag": '{"sources": {"get_x": ["x", null]}}',
+    "null_pattern": '{"sink_patterns": [null]}',
     "broken": '{"sources": ',
     "array": "[1, 2]",
     "dup_key": '{"sinks": {"a": "x"}, "sinks": {"b": "y"}}',
@@ -37,7 +42,8 @@ def rules(spark):
 def test_rejects(spark, rules):
     _, table = rules
     got = {r.policy_id: r.reason for r in policy.policy_rejects(table).collect()}
-    assert got == {"blank": "missing", "null_text": "missing", "broken": "malformed", "dup_key": "malformed",
+    assert got == {"white_space": "missing", "trailing": "malformed", "two_documents": "malformed",
+                   "null_tag": "shape", "null_pattern": "shape", "blank": "missing", "null_text": "missing", "broken": "malformed", "dup_key": "malformed",
                    "array": "shape", "bad_sources": "shape", "bad_patterns": "shape", "bad_sinks": "shape"}
 
 
