@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leakline.llm.tables import stored
+from leakline.llm.tables import first_by_hash, stored
 
 #: Rows read to choose pivots and to get a first bound for every query.
 SAMPLE_ROWS = 1024
@@ -225,7 +225,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256,
         F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
     if not total or not width:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    rows = clean.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("id", "vector").collect()
+    rows = first_by_hash(clean.select("id", "vector"), SAMPLE_ROWS, "id").collect()
     sample = np.zeros((len(rows), width))
     for i, row in enumerate(rows):
         sample[i, :len(row.vector)] = row.vector
