@@ -326,6 +326,45 @@ def statement_inventory(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("file_id").alias("n_files"))
 
 
+# Syntax-tree nodes whose blocks count as each kind of code structure.
+BLOCK_KINDS = {
+    "function": ["FunctionDef", "AsyncFunctionDef"],
+    "class": ["ClassDef"],
+    "loop": ["For", "While"],
+    "try": ["Try", "ExceptHandler"],
+}
+
+
+def findings_by_block(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    """Visited statements and findings per kind of enclosing block.  A
+    statement counts once under each kind around it, or under ``none``."""
+    audit = snapshot_audit(spark, folder, [policy_id])
+    nodes = F.transform("blocks", lambda b: F.substring_index(b, ".", 1))
+    kinds = F.array_compact(F.array(*[
+        F.when(F.arrays_overlap(nodes, F.array(*map(F.lit, names))), F.lit(kind)) for kind, names in BLOCK_KINDS.items()]))
+    hit = audit.findings_of(policy_id).select("file_id", "seq", F.lit(1).alias("hit"))
+    placed = audit.visible.select(
+        "file_id", "seq", F.when(F.size(kinds) > 0, kinds).otherwise(F.array(F.lit("none"))).alias("kinds"))
+    return placed.join(hit, ["file_id", "seq"], "left").select(F.explode("kinds").alias("block"), "hit").groupBy("block").agg(
+        F.count(F.lit(1)).alias("n_statements"), F.count("hit").alias("n_findings"))
+
+
+def sink_candidates(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    """Functions that receive personal data in calls of their own but that
+    the policy does not know as sinks."""
+    audit = snapshot_audit(spark, folder, [policy_id])
+    calls = audit.visible.where(F.col("kind") == "call").select("file_id", "seq", resolved_name(F.col("callee")).alias("name"))
+    reached = audit.taint.select("file_id", "seq", "tag").join(
+        calls.join(audit.sinks.select("file_id", "seq"), ["file_id", "seq"], "left_anti"), ["file_id", "seq"])
+    per_file = reached.groupBy("name", "file_id").agg(
+        F.count_distinct("seq").alias("n"), F.collect_set("tag").alias("tags"))
+    per_repo = per_file.join(audit.files.select("file_id", "repo_id"), "file_id").groupBy("name", "repo_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_files"), F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"))
+    return per_repo.groupBy("name").agg(
+        F.sum("n").alias("n_calls"), F.sum("n_files").alias("n_files"), F.count("repo_id").alias("n_repos"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("tags")))).alias("tags"))
+
+
 def analysis_coverage_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each analysable file the analysis visits."""
     audit = snapshot_audit(spark, folder)

@@ -4,8 +4,8 @@ Spark's file sources skip names that start with ``_`` or ``.``, so they
 would silently lose ``__init__.py`` and dot-named files, and they drop
 empty files.  A tree is therefore read in two distributed steps:
 
-1. ``tree_manifest`` lists the tree.  The driver only names the top-level
-   entries; executors walk each subtree and emit one row per regular file.
+1. ``tree_manifest`` lists the tree.  Executors walk it in rounds and emit
+   one row per regular file.
 2. ``read_manifest`` reads each listed file on an executor, decodes it as
    UTF-8 (undecodable bytes make the file unreadable: null content) and
    gives it a deterministic id from a hash of its path.  Id collisions
@@ -18,6 +18,7 @@ Both steps work on any file system that executors see at the same path
 from __future__ import annotations
 
 import os
+from collections import deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leakline.functions.text import text_mode
-from leakline.session import ship_package
+from leakline.session import fresh_folder, ship_package
+
+# Entries one task lists before it hands on the folders that are left.
+WALKED_ENTRIES = 10_000
 
 
 class DuplicateFileId(ValueError):
@@ -33,29 +37,40 @@ class DuplicateFileId(ValueError):
 
 
 def _walk(batches, root):
+    """Files below each given folder, breadth first.  After ``WALKED_ENTRIES``
+    entries the folders not yet entered are given back for others to walk."""
     for batch in batches:
-        found = []
-        for top in batch.column("top").to_pylist():
-            start = os.path.join(root, top)
-            if os.path.isfile(start):
-                found.append(top)
-                continue
-            for dirpath, dirnames, filenames in os.walk(start):
-                dirnames.sort()
-                for name in sorted(filenames):
-                    full = os.path.join(dirpath, name)
-                    if os.path.isfile(full):
-                        found.append(os.path.relpath(full, root))
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["path"])
+        for start in batch.column("path").to_pylist():
+            files, folders, seen = [], deque([start]), 0
+            while folders and seen < WALKED_ENTRIES:
+                folder = folders.popleft()
+                with os.scandir(os.path.join(root, folder)) as entries:
+                    for entry in entries:
+                        seen += 1
+                        path = f"{folder}/{entry.name}" if folder else entry.name
+                        if entry.is_dir(follow_symlinks=False):
+                            folders.append(path)
+                        elif entry.is_file():
+                            files.append(path)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([*files, *folders], pa.string()), pa.array([False] * len(files) + [True] * len(folders), pa.bool_())],
+                names=["path", "is_folder"])
 
 
 def tree_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per regular file under ``root``: its path relative to it."""
+    """One row per regular file under ``root``: its path relative to it.
+
+    The tree is walked in rounds.  Folders that a task leaves over are dealt
+    to all tasks of the next round, so one huge folder is spread as well."""
     ship_package(spark)
-    tops = sorted(os.listdir(root))
-    entries = spark.createDataFrame([(t,) for t in tops], "top string")
-    entries = entries.repartition(max(1, min(len(tops), spark.sparkContext.defaultParallelism)))
-    return entries.mapInArrow(lambda it: _walk(it, root), "path string")
+    rounds = []
+    folders = spark.createDataFrame([("",)], "path string")
+    while not folders.isEmpty():
+        rounds.append(fresh_folder(spark, "tree-manifest"))
+        folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+            lambda it: _walk(it, root), "path string, is_folder boolean").write.parquet(rounds[-1])
+        folders = spark.read.parquet(rounds[-1]).where("is_folder").select("path")
+    return spark.read.parquet(*rounds).where("not is_folder").select("path")
 
 
 def _read(batches, root):
