@@ -7,13 +7,16 @@ and a group is what links connect.
 1. One pass over the texts gives every document its set size, a fingerprint of
    the whole set and a MinHash signature.  Equal sets become one class, so
    copies cost nothing later.
-2. Each tree of the forest sorts the classes by the signature, beginning at
-   another place.  Neighbours with a common prefix are candidates.  Where more
-   of them share it than fit into a block, the block ends where neighbours
-   have least in common, which deepens the prefix there.  Signatures that
-   agree well enough chain candidates into loose groups.
+2. Each tree of the forest reads the signature from another place on.  Classes
+   with a common prefix there form a region.  Signatures that agree well enough
+   chain the classes of a region into loose groups.  A region too large for
+   comparing them joins one loose group as a whole.
 3. The full sets of each loose group meet in one task and are compared
-   exactly.  Groups too large for that meet in blocks of every tree's order.
+   exactly.
+4. Groups too large for that first meet in blocks of every tree's order, which
+   links most of what is alike.  A join on each set's rarest shingles then finds
+   every link between classes that are not connected yet: sets that are similar
+   enough must share one of these.
 
 Documents without words have an empty set and are linked with nothing; those
 with fewer than five words have one shingle.  Null texts read as empty.
@@ -38,11 +41,13 @@ SHINGLE_WORDS = 5
 TREES = 16
 PREFIX = 4
 HASHES = TREES * PREFIX
-#: Most classes compared with each other at once, and most of their shingles.
+#: Most classes compared with each other in one task, and most of their shingles.
 BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 4_000_000
 #: How far a signature's estimate may lie below the threshold.
 SLACK = 0.25
+#: Counters that estimate how common a shingle is.
+COUNTERS = 1 << 20
 #: Loose groups up to so many classes are broadcast to the texts, larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -148,20 +153,11 @@ def _prefixes(table: pa.RecordBatch) -> np.ndarray:
     return head @ (256 ** np.arange(PREFIX + 1))
 
 
-def _region_end(run: pa.RecordBatch) -> int:
-    """Where to end a block: between the neighbours with the shortest common prefix."""
-    if len(run) <= BLOCK_ROWS:
-        return 0
-    rows = _bytes_of(run.column(0).slice(BLOCK_ROWS // 2, BLOCK_ROWS // 2 + 1), HASHES + 1)
-    common = np.argmax(np.c_[rows[1:] != rows[:-1], np.ones(len(rows) - 1, bool)], axis=1)
-    return BLOCK_ROWS // 2 + int(common.argmin()) + 1
-
-
 def _candidates(least: float):
     """Chains rows of one region whose signatures agree in a share of ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
-        for region in _runs(batches, _prefixes, _region_end):
+        for region in _runs(batches, _prefixes, lambda run: 0):
             rows, ids = _bytes_of(region.column(0), HASHES + 1)[:, 1:], region.column(1).to_pylist()
             found += [(ids[i], ids[j]) for i, j in _spanning(
                 len(ids), lambda i, rest, rows=rows: (rows[rest] == rows[i]).sum(1) >= least * HASHES)]
@@ -178,11 +174,11 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], ["root", "doc_id", "shingles"])
 
 
-def _confirmed(percent: int):
+def _confirmed(percent: int, block_rows: int, block_shingles: int):
     """Links whose full sets reach the similarity, within blocks of one group."""
     def full(run: pa.RecordBatch) -> int:
         size = np.cumsum(pc.binary_length(run.column(2)).to_numpy()) // 8
-        end = min(int(np.searchsorted(size, BLOCK_SHINGLES)) + 1, BLOCK_ROWS)
+        end = min(int(np.searchsorted(size, block_shingles)) + 1, block_rows)
         return end if end < len(run) else 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +206,82 @@ def _confirmed(percent: int):
     return run
 
 
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles fall to each counter."""
+    total = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for shingles in batch.column(0).to_pylist():
+            np.add.at(total, _counter(np.frombuffer(shingles, dtype=np.uint64)), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rarest(percent: int, common: np.ndarray):
+    """The rarest shingles of each set, with their places in the order of rarity.
+
+    They are so many that the others are too few for the similarity.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                shingles = np.frombuffer(data, dtype=np.uint64)
+                size = len(shingles)
+                least = -(-percent * size // 100)
+                first = shingles[np.lexsort((shingles, common[_counter(shingles)]))[:size - least + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first.view(np.int64)), *(pa.array(np.full(len(first), x)) for x in (doc_id, size)), pa.array(np.arange(len(first)))],
+                    ["shingle", "doc_id", "size", "place"])
+    return run
+
+
+def _similar(percent: int):
+    """The pairs whose full sets reach the similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for a, b, *sets in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                one, other = (np.frombuffer(x, dtype=np.uint64) for x in sets)
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                if 100 * common >= percent * (len(one) + len(other) - common):
+                    found.append((a, b))
+            yield _edges(found)
+    return run
+
+
+def _links_between(sets: DataFrame, known: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """All links of ``sets`` between documents that the ``known`` links do not connect."""
+    counted = (sets.select("shingles").mapInArrow(_common, "counter long, n long")
+               .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    common = np.zeros(COUNTERS, dtype=np.int64)
+    common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    rare = (sets.select("doc_id", "shingles")
+            .mapInArrow(_rarest(percent, common), "shingle long, doc_id long, size long, place long")
+            .join(components(known).select(F.col("node").alias("doc_id"), F.col("root").alias("part")), "doc_id", "left")
+            .withColumn("part", F.coalesce("part", "doc_id")))
+    rare = stored(rare, "rare-shingles")
+    # One side of every pair is outside the shingle's largest part.  So a large part is never paired with itself.
+    keys = (rare.groupBy("shingle", "part").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts"),
+                                    F.ceil(F.sum("n") / block_rows).cast("int").alias("shares"))
+            .where("parts > 1").drop("parts"))
+    shared = rare.join(keys, "shingle")
+    outside = shared.where("part <> largest").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    every = shared.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares").cast("int"))
+    # From a common shingle on, the sets have at most the rest of the shorter one in common.
+    enough = F.expr(f"least(a.size - a.place, b.size - b.place) * {100 + percent} >= {percent} * (a.size + b.size)")
+    pairs = stored(
+        outside.alias("a").join(every.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.share") == F.col("b.share"))
+                                & (F.col("a.part") != F.col("b.part")) & enough)
+        .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct(), "pairs")
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other")), "b")
+            .select("a", "b", "one", "other").mapInArrow(_similar(percent), "a long, b long"))
+
+
 def _orders(classes: DataFrame) -> DataFrame:
     """Each class once for every tree, with the tree's number and its order of the signature."""
     turned = [F.concat(F.lit(bytes([t])), F.expr(f"substring(signature, {t * PREFIX + 1}, {HASHES})"),
@@ -217,11 +289,13 @@ def _orders(classes: DataFrame) -> DataFrame:
     return classes.withColumn("place", F.explode(F.array(*turned)))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, block_rows: int = BLOCK_ROWS,
+                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest doc_id of the group; that document is the
-    one kept.  ``percent`` is the least similarity of linked documents.
+    one kept.  ``percent`` is the least similarity of linked documents.  The
+    limits of a block change only how the work is dealt out.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -232,13 +306,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.max("signature").alias("signature")), "classes")
 
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = _orders(classes.select("first_id", "signature")).select("place", "first_id")
-    loose = components(ordered.repartitionByRange(width, "place", "first_id").sortWithinPartitions("place", "first_id")
-                       .mapInArrow(_candidates(percent / 100 - SLACK), "a long, b long"))
+    ordered = _orders(classes.select("first_id", "signature")).select(
+        "place", "first_id", F.expr(f"substring(place, 1, {PREFIX + 1})").alias("region"))
+    crowded = stored(ordered.groupBy("region").agg(F.count("*").alias("n"), F.min("first_id").alias("low"))
+                     .where(F.col("n") > block_rows).select("region", "low"), "crowded-regions")
+    chained = (ordered.join(crowded, "region", "left_anti").repartition(width, "region").sortWithinPartitions("region")
+               .select("place", "first_id").mapInArrow(_candidates(percent / 100 - SLACK), "a long, b long"))
+    loose = components(chained.unionByName(
+        ordered.join(crowded, "region").select(F.col("first_id").alias("a"), F.col("low").alias("b"))))
     members = loose.unionByName(loose.select(F.col("root").alias("node"), "root").distinct())
     members = stored(members.join(classes.withColumnRenamed("first_id", "node"), "node"), "members")
     sizes = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-    large = sizes.where((F.col("n") > BLOCK_ROWS) | (F.col("total") > BLOCK_SHINGLES)).select("root")
+    large = sizes.where((F.col("n") > block_rows) | (F.col("total") > block_shingles)).select("root")
 
     def sets_of(rows: DataFrame) -> DataFrame:
         if members.count() <= BROADCAST_ROWS:
@@ -246,7 +325,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         return texts.join(rows, texts.doc_id == rows.node).select("root", "doc_id", "text").mapInArrow(
             _with_sets, "root long, doc_id long, shingles binary")
 
-    confirm = _confirmed(percent)
+    confirm = _confirmed(percent, block_rows, block_shingles)
     links = (sets_of(members.join(large, "root", "left_anti").select("node", "root"))
              .repartition("root").sortWithinPartitions("root").mapInArrow(confirm, "a long, b long"))
     if not large.isEmpty():
@@ -254,9 +333,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         sets = stored(sets_of(crowd.select("node", "root")), "large-groups")
         placed = (_orders(crowd.select("node", "signature")).join(sets, F.col("node") == sets.doc_id)
                   .select("root", "doc_id", "shingles", "place"))
-        links = links.unionByName(
+        near = stored(
             placed.repartitionByRange(width, "root", "place", "doc_id").sortWithinPartitions("root", "place", "doc_id")
-            .select("root", "doc_id", "shingles").mapInArrow(confirm, "a long, b long"))
+            .select("root", "doc_id", "shingles").mapInArrow(confirm, "a long, b long"), "block-links")
+        links = links.unionByName(near).unionByName(_links_between(sets, near, percent, block_rows))
     groups = components(links)
 
     named = (classes.select("fingerprint", "first_id").join(groups, F.col("first_id") == F.col("node"), "left")

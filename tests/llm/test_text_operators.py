@@ -91,6 +91,21 @@ def test_near_duplicates_equal_brute_force(session):
     assert near_duplicates.near_duplicates(documents(session, []), 85).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_larger_than_a_block(session):
+    rng = random.Random(11)
+    form, texts = sentences(12, [f"w{i}" for i in range(900)], 150, 1)[0].split(), []
+    for i in range(40):
+        filled = list(form)
+        for place in rng.sample(range(5, 145), 5):
+            filled[place] = f"own{i}x{place}"
+        copy = list(filled)
+        copy[0] = f"copy{i}"
+        texts += [" ".join(filled), " ".join(copy)]
+    for limits in ({"block_rows": 2}, {"block_shingles": 100}):
+        got = near_duplicates.near_duplicates(documents(session, texts), 85, **limits).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_quality_rules_count_and_judge(session):
     clean = " ".join(f"word{i}" for i in range(60))
     texts = [*ODD, clean, clean + "\n" + clean, "a b c a b c", "#x $y\n#x $y\n\n", clean + " #$%" * 20]
