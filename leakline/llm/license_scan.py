@@ -1,10 +1,11 @@
 """Finds licence notices in texts with a positional index of rare words.
 
 1. One pass counts in how many documents each word of the notices occurs.
-2. The index maps each notice's words to their places.  In every text the
-   notice words that are rarest in the corpus are looked up, and each place
-   found says where the notice would begin.  Beginnings on which several words
-   agree are candidates.
+2. The index maps each notice's words to their places.  For every notice, those
+   of its words that are rarest in the corpus are looked up in a text, and each
+   place found says where the notice would begin.  Beginnings on which several
+   words agree are candidates.  So many words are looked up that a text with
+   enough of the notice holds several of them.
 3. A candidate counts if the text there holds the notice's key phrase and
    enough of its words in their relative places.
 
@@ -55,8 +56,6 @@ NOTICES = [
     ("cc-by-nc", "licensed under cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
 ]
-#: Different notice words looked up in a text, the rarest first.
-LOOKED_UP = 8
 #: Words that must agree on where a notice begins, by how many places they may differ, and the share of it to be found.
 AGREEING, SHIFT, SHARE = 3, 2, 0.7
 PHRASE_SCORE = 0.5
@@ -119,29 +118,38 @@ def rarity(texts: DataFrame) -> np.ndarray:
 
 class Scanner:
     def __init__(self, idf: np.ndarray):
-        self.idf = idf
         self.notices = [(label, [_TOKENS[w] for w in key.split()], np.array([_TOKENS[w] for w in text.split()]))
                         for label, key, text in NOTICES]
-        self.postings: dict[int, list[tuple[int, int]]] = {}
+        postings = []
         for number, (_, _, words) in enumerate(self.notices):
-            for place, word in enumerate(words.tolist()):
-                self.postings.setdefault(word, []).append((number, place))
+            # A text may lack the rarest words of the notice, but then it holds AGREEING of the next ones.
+            missing = int((1 - SHARE) * len(words) + 1e-9)
+            rarest = sorted(set(words.tolist()), key=lambda t: (-idf[t], t))[:missing + AGREEING]
+            postings += [(word, number, place) for place, word in enumerate(words.tolist()) if word in rarest]
+        word, self.number, self.place = np.array(sorted(postings)).T
+        self.uses = np.bincount(word, minlength=len(_TOKENS))
+        self.first = np.cumsum(self.uses) - self.uses
         self.phrases = [([_TOKENS[w] for w in phrase.split()], label) for phrase, label in PHRASES.items()]
 
     def notices_in(self, tokens: np.ndarray) -> dict[str, float]:
         """The labels of the notices in one document, with the share of each that was found."""
-        present = [t for t in np.unique(tokens[tokens >= 0]).tolist() if t in self.postings]
-        rarest = sorted(present, key=lambda t: (-self.idf[t], t))[:LOOKED_UP]
-        begins: dict[tuple[int, int], set[int]] = {}
-        for token in rarest:
-            for at in np.flatnonzero(tokens == token).tolist():
-                for number, place in self.postings[token]:
-                    begins.setdefault((number, (at - place) // (SHIFT + 1)), set()).add(token)
+        at = np.flatnonzero(tokens >= 0)
+        uses = self.uses[tokens[at]]
+        posting = np.repeat(self.first[tokens[at]] - np.cumsum(uses) + uses, uses) + np.arange(uses.sum())
+        at = np.repeat(at, uses)
+        # One number for each notice and beginning; those of different notices are never neighbours.
+        span = len(tokens) + 1000
+        begins = self.number[posting] * span + (at - self.place[posting]) // (SHIFT + 1) + 500
+        pairs = np.unique(begins * len(_TOKENS) + tokens[at])
+        begins, words_at = pairs // len(_TOKENS), pairs % len(_TOKENS)
+        starts, low_row = np.unique(begins, return_index=True)
+        end_row = np.searchsorted(begins, starts + 1, side="right")
         found: dict[str, float] = {}
-        for number, low in sorted(begins):
-            agreeing = begins[number, low] | begins.get((number, low + 1), set())
+        for row in np.flatnonzero(end_row - low_row >= AGREEING).tolist():
+            number, low = divmod(int(starts[row]), span)
+            low -= 500
             label, key, words = self.notices[number]
-            if len(agreeing) >= AGREEING:
+            if len(np.unique(words_at[low_row[row]:end_row[row]])) >= AGREEING:
                 at = max(0, low * (SHIFT + 1) - SHIFT)
                 window = tokens[at:at + len(words) + 4 * SHIFT + 2]
                 share = sum((Counter(words.tolist()) & Counter(window.tolist())).values()) / len(words)

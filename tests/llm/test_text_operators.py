@@ -194,6 +194,14 @@ def test_license_scan_finds_phrases_and_notices(session):
     assert {got[i].labels for i in [*range(len(ODD)), len(ODD) + 2]} == {""}
 
 
+def test_license_scan_finds_every_notice_of_a_long_text(session):
+    notices = {label: text for label, _, text in license_scan.NOTICES if label in ("isc", "bsd", "mpl", "unlicense", "lgpl")}
+    stray = " ".join(sorted({w for _, _, text in license_scan.NOTICES for w in text.split()}))
+    texts = [" . filler ".join(notices.values()), f"{stray} {'filler ' * 50} {notices['bsd']}"]
+    got = {r.doc_id: set(r.labels.split(",")) for r in license_scan.scan(documents(session, texts)).collect()}
+    assert notices.keys() <= got[0] and "bsd" in got[1]
+
+
 def test_language_of_unseen_texts(session):
     english = sentences(5, "the of and this that with from house river stone water people".split(), 30, 40)
     german = sentences(6, "der die und nicht mit von haus fluss stein wasser leute über".split(), 30, 40)
