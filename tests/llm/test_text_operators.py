@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leakline.llm import (
     language_id,
     license_scan,
@@ -106,6 +107,14 @@ def test_near_duplicates_in_a_crowd_larger_than_a_block(session):
         assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(80)}
 
 
+def test_one_row_of_each_group_of_copies_stays(session):
+    first, second, third = sentences(13, [f"w{i}" for i in range(400)], 60, 3)
+    rows = [(5, first), (5, first), (None, second), (None, second), (7, third), (3, first), (7, first)]
+    docs = session.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_copies(session, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, first), (None, second), (7, third)], key=str)
+
+
 def test_quality_rules_count_and_judge(session):
     clean = " ".join(f"word{i}" for i in range(60))
     texts = [*ODD, clean, clean + "\n" + clean, "a b c a b c", "#x $y\n#x $y\n\n", clean + " #$%" * 20]
