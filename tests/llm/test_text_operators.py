@@ -222,6 +222,12 @@ def test_language_of_unseen_texts(session):
     assert {r.lang_pred for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_every_learned_language_gets_a_limit(session):
+    texts = [*sentences(14, "the of and this that".split(), 9, 50), "1 " + "maison rue pont " * 2_000, "haus fluss stein"]
+    learned = language_id.learn(documents(session, texts, ["en"] * 50 + ["fr", "de"]), F.lit(True))
+    assert learned.names == ["de", "en", "fr"] and np.isfinite(learned.limits).all()
+
+
 def test_learned_scores_separate_held_out_texts(session):
     words = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("ana", "olo", "eri", "umi")]
     good, junk = sentences(7, words, 40, 60), [t.replace(" ", " | ") for t in sentences(8, words, 40, 60)]
