@@ -1,7 +1,10 @@
-"""Connected components of large graphs by repeated joins."""
+"""Connected components: of rows at hand, and of large graphs by repeated joins."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +36,17 @@ def components(edges: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             return links.select("node", F.col("near").alias("root"))
         seen = state
+
+
+def spanning(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Edges that connect what ``alike`` links, at most n - 1 of them."""
+    rest = np.arange(n)
+    while len(rest) > 1:
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            node = queue.pop()
+            hit = alike(node, rest)
+            near = rest[hit].tolist()
+            yield from ((node, other) for other in near)
+            queue += near
+            rest = rest[~hit]

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leakline.llm import arrays
-from leakline.llm.components import components
+from leakline.llm.components import components, spanning
 from leakline.llm.tables import stored
 
 SHINGLE_WORDS = 5
@@ -94,20 +94,6 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "fingerprint", "signature"])
 
 
-def _spanning(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges that connect what ``alike`` links, at most n - 1 of them."""
-    rest = np.arange(n)
-    while len(rest) > 1:
-        queue, rest = [int(rest[0])], rest[1:]
-        while queue and len(rest):
-            node = queue.pop()
-            hit = alike(node, rest)
-            near = rest[hit].tolist()
-            yield from ((node, other) for other in near)
-            queue += near
-            rest = rest[~hit]
-
-
 def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -159,7 +145,7 @@ def _candidates(least: float):
         found: list[tuple[int, int]] = []
         for region in _runs(batches, _prefixes, lambda run: 0):
             rows, ids = _bytes_of(region.column(0), HASHES + 1)[:, 1:], region.column(1).to_pylist()
-            found += [(ids[i], ids[j]) for i, j in _spanning(
+            found += [(ids[i], ids[j]) for i, j in spanning(
                 len(ids), lambda i, rest, rows=rows: (rows[rest] == rows[i]).sum(1) >= least * HASHES)]
             if len(found) > 50_000:
                 yield _edges(found)
@@ -198,7 +184,7 @@ def _confirmed(percent: int, block_rows: int, block_shingles: int):
                 marked[own] = 0
                 return 100 * common >= percent * (sizes[i] + sizes[rest] - common)
 
-            found += [(ids[i], ids[j]) for i, j in _spanning(len(ids), alike)]
+            found += [(ids[i], ids[j]) for i, j in spanning(len(ids), alike)]
             if len(found) > 50_000:
                 yield _edges(found)
                 found = []

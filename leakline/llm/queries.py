@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakline.llm import (
+    embedding_duplicates,
     language_id,
     license_scan,
     near_duplicates,
     packing,
+    phrase_mining,
     quality_classifier,
     quality_rules,
     sql_bpe,
@@ -88,3 +90,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's BPE ids and of the text decoded from them."""
     return sql_bpe.encode_and_decode(read(spark, folder, "documents"), vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its near duplicates of the same label at a cosine of 0.98."""
+    return embedding_duplicates.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_mining.mine(read(spark, folder, "documents"))
