@@ -115,6 +115,22 @@ def test_one_row_of_each_group_of_copies_stays(session):
     assert sorted(map(tuple, kept), key=str) == sorted([(3, first), (None, second), (7, third)], key=str)
 
 
+def test_pipeline_packs_what_every_stage_keeps(session, plain_ids):
+    words = "the of and this that with from house river stone water people garden window letter".split()
+    words = [a + b for a in words for b in ("", "s", "ed", "ly", "er", "al")]
+    clean = sentences(15, words, 80, 30)
+    texts = [*ODD, *clean, clean[3], clean[4].upper(), clean[5] + " end", "stone " * 90]
+    folder = fresh_folder(session, "pipeline-test")
+    langs = [None] * len(ODD) + ["en"] * (len(texts) - len(ODD))
+    docs = documents(session, texts, langs).withColumns({"row": F.lit("x"), "document": F.lit(1), "_row": F.lit(None).cast("int")})
+    docs.write.parquet(f"{folder}/documents.parquet")
+    got = corpus_pipeline.run(session, folder).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(ODD), len(ODD) + 30))
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == plain_ids(texts[r.doc_id]) for r in got)
+    docs.limit(0).write.parquet(f"{folder}/none/documents.parquet")
+    assert corpus_pipeline.run(session, f"{folder}/none").count() == 0
+
+
 def test_quality_rules_count_and_judge(session):
     clean = " ".join(f"word{i}" for i in range(60))
     texts = [*ODD, clean, clean + "\n" + clean, "a b c a b c", "#x $y\n#x $y\n\n", clean + " #$%" * 20]

@@ -124,7 +124,8 @@ def test_long_texts_are_counted_in_cuts(session, monkeypatch):
     docs = session.createDataFrame(rows, "text string, lang string")
     batch = docs.select(F.col("text").cast("binary"), "lang").toArrow().to_batches()
     counted = collections.Counter()
-    for part in phrase_mining._everything(iter(batch)):
-        for row in part.to_pylist():
-            counted[row["phrase"]] += row["n"]
+    for words in phrase_mining._runs(iter(batch)):
+        for part in words.spelled(words.phrases(2)[0], 2):
+            for row in part.to_pylist():
+                counted[row["phrase"]] += row["n"]
     assert (counted["to be"], counted["be or"], counted["is to"]) == (1001, 500, 499) and "be that" not in counted
