@@ -2,6 +2,11 @@
 
 ``run`` applies the stages of ``STAGES`` in order.  Each stage's result is
 written as Parquet and read back as the next stage's documents.
+
+The documents need the columns doc_id, text and lang; any others stay until the
+last stage.  Null and empty texts have no language and go in the first stage.
+Without labelled languages nothing can be identified, so nothing stays.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -34,17 +39,18 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Rows are told apart by a number of their own, as ids may be missing or repeated.
     """
     ship_package(spark)
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.struct("*").alias("document")),
+                      "numbered-documents")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "text"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc_id"), "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")))
+    return numbered.join(kept.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences of 2048 tokens."""
+    """The documents' pieces with their token ids and their places in training sequences of 2048 tokens."""
     ship_package(spark)
-    return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"))
+    return packing.pack(docs, vocabulary_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
