@@ -76,8 +76,9 @@ def _walk_files(batches, key, with_origins):
     out_policy, out_key, out_seq, out_tag, out_val = [], [], [], [], []
     unit, state, node, cand = None, {}, None, {}
     done = set()
+    key_type = None
     for batch in batches:
-        cols = batch.to_pydict()
+        cols, key_type = batch.to_pydict(), batch.schema.field(key).type
         for k, seq, policy_id, tag, src, dead in zip(
                 cols[key], cols["seq"], cols["policy_id"], cols["tag"], cols["src"], cols["dead_in"]):
             if k != unit or seq != node:
@@ -114,19 +115,19 @@ def _walk_files(batches, key, with_origins):
                     if cand.get((p, t), hops + 1) > hops:
                         cand[(p, t)] = hops
         if len(out_key) > 50_000:
-            yield _emit(pa, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
+            yield _emit(pa, key_type, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
             out_policy, out_key, out_seq, out_tag, out_val = [], [], [], [], []
     if cand:
         state[node] = cand
     if unit is not None:
         flush(unit, state)
-    yield _emit(pa, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
+    yield _emit(pa, key_type, out_policy, out_key, out_seq, out_tag, out_val, with_origins)
 
 
-def _emit(pa, policy_ids, keys, seqs, tags, values, with_origins):
+def _emit(pa, key_type, policy_ids, keys, seqs, tags, values, with_origins):
     value_type = pa.list_(pa.int32()) if with_origins else pa.int32()
     return pa.RecordBatch.from_arrays(
-        [pa.array(policy_ids, pa.string()), pa.array(keys), pa.array(seqs, pa.int32()),
+        [pa.array(policy_ids, pa.string()), pa.array(keys, key_type), pa.array(seqs, pa.int32()),
          pa.array(tags, pa.string()), pa.array(values, value_type)],
         names=["policy_id", "key", "seq", "tag", "value"])
 

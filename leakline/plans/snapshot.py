@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leakline.functions.callees import resolved_name
 from leakline.operators import findings as findings_ops
-from leakline.operators import flow, matching, policy, statements
+from leakline.operators import flow, matching, policy, sanitizers, statements
 from leakline.plans.analysis import CorpusAudit
 from leakline.session import fresh_folder
 from leakline.sources import tables
@@ -487,3 +487,11 @@ def sanitizer_effect(spark: SparkSession, folder: str, after: str = "sanitizers"
     shrunk = (F.size(F.array_except("new_pii_types", "pii_types")) == 0) & (
         F.size("new_pii_types") < F.size("pii_types"))
     return both.filter(shrunk).select("file_id", "seq", "sink", "pii_types", "new_pii_types")
+
+
+def sanitizer_candidates(spark: SparkSession, folder: str, policy_id: str = DEFAULT_POLICY) -> DataFrame:
+    """Which functions, if each alone were made to clean its input, would
+    remove findings or reduce their tags: where one fix pays most."""
+    audit = snapshot_audit(spark, folder, [policy_id])
+    return sanitizers.sanitizer_candidates(sanitizers.unavoidable_calls(
+        audit.findings, audit.refs, audit.links, audit.masked, audit.rules, small=audit.small_rules))
