@@ -7,6 +7,7 @@ hashes then cost a few array passes instead of one Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,14 @@ _LOWER[65:91] += 32
 LOWER_BYTE_VALUES = BYTE_VALUES[_LOWER]
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system, as Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, dtype=U64)
     out[0] = 1

@@ -84,6 +84,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        arrays.release_memory()
         sizes, prints, signs = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))

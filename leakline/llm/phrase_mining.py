@@ -11,11 +11,13 @@ The most frequent phrases are found as Toivonen proposed:
    negative border: every phrase whose shorter parts are all proposed.
 3. A border phrase that proves frequent shows that the sample missed something.
    Further passes then count what it makes possible, until nothing is missing.
+4. A last pass counts the phrases found by their words.
 
-A phrase is at most as frequent as its parts, so the result holds every frequent
-phrase whatever the sample was.  The sample only decides how much is counted in
-vain.  Proposals reach the tasks as bit tables of a fixed size; two phrases that
-share a bit cost some counting and change no result.
+A phrase is at most as frequent as its parts, so no frequent phrase is missed
+whatever the sample was.  The sample only decides how much is counted in vain.
+Passes before the last count short hashes, which are small to shuffle, and sets of
+phrases reach the tasks as bit tables of a fixed size.  Phrases that share a hash or
+a bit cost the last pass some counting and change no result.
 
 Null and empty texts hold no words.  Repeated rows count as often as they occur.
 An empty table gives an empty result.
@@ -39,13 +41,21 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 3
 #: Share of the texts in the sample.
 SAMPLE = 0.05
-#: Bits of each table of proposals (2 MB), and bytes that one task builds of it.
-BITS = 1 << 24
+#: Bits of each table of phrases (4 MB), and bytes that one task builds of it.
+BITS = 1 << 25
 SEGMENT = 1 << 16
 #: Text counted at once: more text means fewer partial counts to shuffle.
-SLICE_BYTES = 1 << 22
-
-COUNTS = "lang string, words int, phrase string, place long, n long"
+SLICE_BYTES = 1 << 19
+#: Counts in one batch of results.
+BATCH_ROWS = 1 << 15
+#: Counts that a task adds up before it gives them out.
+HELD_ROWS = 1 << 19
+
+#: Bits of a phrase's hash.  Its number of words follows in the lowest bits.
+HASH_BITS = 40
+LENGTH_BITS = 2
+HASHED = "phrase long, n long"
+SPELLED = "lang string, words int, phrase string, n long"
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,7 +65,7 @@ _KIND[np.frombuffer(PIECE_ENDS, dtype=np.uint8)] = 0
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
-#: For each length that a longer phrase can contain, one bit for each place.
+#: For each length of phrases, one bit for each place that their hashes fall to.
 Tables = dict[int, np.ndarray]
 
 
@@ -64,52 +74,60 @@ class _Words:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, langs: pa.Array):
         kinds = _KIND[data]
-        starts, ends, first = arrays.word_spans(kinds == 2, offsets)
         inside = kinds == 2
+        starts, ends, first = arrays.word_spans(inside, offsets)
         size = np.zeros(len(starts) + 1, dtype=np.int64)
         np.cumsum(ends - starts, out=size[1:])
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(size), pa.py_buffer(_LOWER[data[inside]])])
         coded = words.dictionary_encode()
         self.texts = coded.dictionary.cast(pa.large_string())
+        self.size = max(len(self.texts), 1)
         self.langs = langs.dictionary_encode()
-        lang = np.repeat(self.langs.indices.to_numpy(zero_copy_only=False), np.diff(first)).astype(np.int64)
-        self.key = lang * max(len(self.texts), 1) + coded.indices.to_numpy(zero_copy_only=False)
-        self.piece = np.cumsum(kinds == 0)[starts] if len(starts) else np.zeros(0, np.int64)
-        self.piece += np.repeat(np.arange(len(langs)), np.diff(first)) * (len(data) + 1)
-        spread = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs.dictionary.to_pylist()], dtype=np.uint64)
-        self.hash = arrays.span_hashes(arrays.LOWER_BYTE_VALUES[data], starts, ends) ^ spread[lang]
-
-    def totals(self) -> pa.RecordBatch:
-        """How many words each language has."""
-        lang, n = np.unique(self.key // max(len(self.texts), 1), return_counts=True)
-        none = np.zeros(len(lang), dtype=np.int32)
-        return pa.RecordBatch.from_arrays(
-            [self.langs.dictionary.take(pa.array(lang)), pa.array(none), pa.array([""] * len(lang), pa.string()),
-             pa.array(none.astype(np.int64)), pa.array(n)], ["lang", "words", "phrase", "place", "n"])
-
-    def places(self, words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where a phrase of so many words starts, and its place in the bit tables."""
-        count = max(len(self.key) - words + 1, 0)
-        at = np.flatnonzero(self.piece[:count] == self.piece[words - 1:words - 1 + count])
+        lang = np.repeat(self.langs.indices.to_numpy(), np.diff(first))
+        code = coded.indices.to_numpy()
+        #: One number for each word of each language.
+        self.key = lang * np.int64(self.size) + code
+        piece = np.cumsum(kinds == 0, dtype=np.int32)[starts] + np.repeat(np.arange(len(langs), dtype=np.int64), np.diff(first)) * (len(data) + 1)
+        #: Whether the next word stands in the same piece.
+        self.goes_on = piece[1:] == piece[:-1]
+        names = np.array([xxhash.xxh3_64_intdigest(x) for x in self.langs.dictionary.to_pylist()], dtype=np.uint64)
+        size = np.frombuffer(coded.dictionary.buffers()[1], dtype=np.int64)[:len(self.texts) + 1]
+        values = arrays.BYTE_VALUES[np.frombuffer(coded.dictionary.buffers()[2] or b"", dtype=np.uint8)[:size[-1]]]
+        self.hash = arrays.span_hashes(values, size[:-1], size[1:])[code] ^ names[lang]
+
+    def phrases(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the phrases of so many words start, and their hashes."""
+        good = np.ones(max(len(self.key) - words + 1, 0), dtype=bool)
+        for k in range(words - 1):
+            good &= self.goes_on[k:k + len(good)]
+        at = np.flatnonzero(good)
         mixed = self.hash[at]
         for k in range(1, words):
             mixed = arrays.mix(mixed * _NEXT + self.hash[at + k])
-        return at, (mixed % np.uint64(BITS)).astype(np.int64)
+        return at, mixed
 
-    def counted(self, at: np.ndarray, place: np.ndarray, words: int) -> pa.RecordBatch:
-        """How often each distinct phrase among those at ``at`` occurs."""
+    def spelled(self, at: np.ndarray, words: int) -> Iterator[pa.RecordBatch]:
+        """How often each distinct phrase among those at ``at`` occurs, with its words."""
         code = self.key[at]
         for k in range(1, words):
             _, code = np.unique(code, return_inverse=True)
-            code = code * max(len(self.texts), 1) + self.key[at + k] % max(len(self.texts), 1)
+            code = code * self.size + self.key[at + k] % self.size
         _, first, n = np.unique(code, return_index=True, return_counts=True)
-        at, size = at[first], max(len(self.texts), 1)
-        parts = [self.texts.take(pa.array(self.key[at + k] % size)) for k in range(words)]
-        phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if words > 1 else parts[0]
-        lang = self.langs.dictionary.take(pa.array(self.key[at] // size))
+        for low in range(0, len(first), BATCH_ROWS):
+            own = at[first[low:low + BATCH_ROWS]]
+            parts = [self.texts.take(pa.array(self.key[own + k] % self.size)) for k in range(words)]
+            phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if words > 1 else parts[0]
+            yield self._counted(self.key[own] // self.size, words, phrase.cast(pa.string()), n[low:low + BATCH_ROWS])
+
+    def totals(self) -> pa.RecordBatch:
+        """How many words each language has, as phrases of length 0."""
+        lang, n = np.unique(self.key // self.size, return_counts=True)
+        return self._counted(lang, 0, pa.array([""] * len(lang), pa.string()), n)
+
+    def _counted(self, lang: np.ndarray, words: int, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [lang.cast(pa.string()), pa.array(np.full(len(at), words, dtype=np.int32)), phrase.cast(pa.string()),
-             pa.array(place[first]), pa.array(n)], ["lang", "words", "phrase", "place", "n"])
+            [self.langs.dictionary.take(pa.array(lang)).cast(pa.string()), pa.array(np.full(len(n), words, dtype=np.int32)), phrase, pa.array(n)],
+            ["lang", "words", "phrase", "n"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
@@ -118,6 +136,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     ends[np.frombuffer(PIECE_ENDS, dtype=np.uint8)] = True
     held, size = [], 0
     for batch in batches:
+        arrays.release_memory()
         langs = batch.column(1)
         for row, data, offsets in arrays.byte_slices(batch.column(0), SLICE_BYTES):
             own = langs.slice(row, len(offsets) - 1)
@@ -140,31 +159,38 @@ def _joined(parts: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> _Words:
     return _Words(np.concatenate([p[0] for p in parts]), offsets, pa.concat_arrays([p[2] for p in parts]))
 
 
-def _allowed(words: _Words, length: int, tables: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of a length, their places, and whether all their shorter parts are proposed."""
-    at, place = words.places(length)
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(BITS - 1)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _allowed(words: _Words, length: int, tables: Tables) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the phrases of a length, and whether all their shorter parts are proposed."""
+    at, hashes = words.phrases(length)
     if length == 1:
-        return at, place, np.ones(len(at), dtype=bool)
-    shorter, own = words.places(length - 1)
+        return hashes, np.ones(len(at), dtype=bool)
+    shorter, own = words.phrases(length - 1)
     good = np.zeros(len(words.key) + 1, dtype=bool)
-    good[shorter] = tables[length - 1][own >> 3] >> (own & 7).astype(np.uint8) & 1
-    return at, place, good[at] & good[at + 1]
+    good[shorter] = _marked(tables[length - 1], own)
+    return hashes, good[at] & good[at + 1]
 
 
-def _counts(proposed, before=None):
-    """Counts every phrase whose shorter parts are ``proposed``, but none that ``before`` admitted.
+def _hashed(hashes: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    short = (hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64) << LENGTH_BITS | length
+    short, n = np.unique(short, return_counts=True)
+    for low in range(0, len(n), BATCH_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(x[low:low + BATCH_ROWS]) for x in (short, n)], ["phrase", "n"])
 
-    The first pass also counts all words of each language, as phrases of length 0.
-    """
+
+def _counts(proposed, before=None):
+    """Counts every phrase whose shorter parts are ``proposed``, but none that ``before`` admitted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _runs(batches):
-            if not before:
-                yield words.totals()
             for length in range(2 if before else 1, LONGEST + 1):
-                at, place, good = _allowed(words, length, proposed.value)
+                hashes, good = _allowed(words, length, proposed.value)
                 if before:
-                    good &= ~_allowed(words, length, before.value)[2]
-                yield words.counted(at[good], place[good], length)
+                    good &= ~_allowed(words, length, before.value)[1]
+                yield from _hashed(hashes[good], length)
     return run
 
 
@@ -172,7 +198,41 @@ def _everything(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts all words and word pairs."""
     for words in _runs(batches):
         for length in range(1, LONGEST):
-            yield words.counted(*words.places(length), length)
+            yield from _hashed(words.phrases(length)[1], length)
+
+
+def _spelled(frequent, proposed, before):
+    """Counts phrases by their words, and all words of each language.
+
+    These are the ``frequent`` ones, and the longest phrases that ``proposed``
+    admits and ``before`` did not.  Counts add up over the texts of a task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for words in _runs(batches):
+            parts = [words.totals()]
+            for length in range(1, LONGEST + 1):
+                at, hashes = words.phrases(length)
+                good = _marked(frequent.value[length], hashes)
+                if length == LONGEST:
+                    good |= _allowed(words, length, proposed.value)[1] & ~_allowed(words, length, before.value)[1]
+                parts += words.spelled(at[good], length)
+            held, size = held + parts, size + sum(map(len, parts))
+            if size > HELD_ROWS:
+                held = _added(held)
+                size = sum(map(len, held))
+                if size > HELD_ROWS // 2:
+                    yield from held
+                    held, size = [], 0
+        yield from _added(held)
+    return run
+
+
+def _added(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not parts:
+        return []
+    total = pa.Table.from_batches(parts).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+    return total.rename_columns(["lang", "words", "phrase", "n"]).combine_chunks().to_batches(BATCH_ROWS)
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,23 +257,21 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed()
 
 
-def _proposals(phrases: DataFrame) -> Tables:
-    """The places of words and phrases that can be part of a longer one, as bit tables."""
+def _frequent(counts: DataFrame, least: int) -> Tables:
+    """The phrases whose counts add up to ``least`` or more, as bit tables."""
     width = SEGMENT * 8
-    rows = (phrases.where(F.col("words").between(1, LONGEST - 1))
-            .select("words", F.expr(f"place div {width}").alias("segment"), (F.col("place") % width).alias("bit")).distinct()
+    place = F.shiftright("phrase", LENGTH_BITS).bitwiseAND(F.lit(BITS - 1))
+    rows = (counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .select(F.col("phrase").bitwiseAND(F.lit((1 << LENGTH_BITS) - 1)).cast("int").alias("words"),
+                    F.floor(place / width).alias("segment"), (place % width).alias("bit")).distinct()
             .repartition("words", "segment").sortWithinPartitions("words", "segment")
             .mapInArrow(_segments, "words int, segment long, bits binary").collect())
-    tables = {length: np.zeros(BITS // 8, dtype=np.uint8) for length in range(1, LONGEST)}
+    tables = {length: np.zeros(BITS // 8, dtype=np.uint8) for length in range(1, LONGEST + 1)}
     for row in rows:
         tables[row.words][row.segment * SEGMENT:(row.segment + 1) * SEGMENT] = np.frombuffer(row.bits, dtype=np.uint8)
     return tables
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "words", "phrase").agg(F.max("place").alias("place"), F.sum("n").alias("n"))
-
-
 def frequent_phrases(docs: DataFrame, support: int, sample: float = SAMPLE) -> DataFrame:
     """Every word and phrase that occurs ``support`` times or more: lang, words, phrase, n.
 
@@ -222,20 +280,23 @@ def frequent_phrases(docs: DataFrame, support: int, sample: float = SAMPLE) -> D
     share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col("text").cast("binary").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     expected = support * sample
-    least = max(1, int(expected - 2 * expected ** 0.5))  # lowered, so that few frequent phrases are missed
+    least = max(2, int(expected - 2 * expected ** 0.5))  # lowered, so that few frequent phrases are missed
     drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(sample * (1 << 20)))
-    known = _proposals(_summed(drawn.mapInArrow(_everything, COUNTS)).where(F.col("n") >= least))
-    before, proposed, found = None, share(known), None
+    proposed = _frequent(drawn.mapInArrow(_everything, HASHED), least)
+    before, shared = None, share(proposed)
+    found = {length: np.zeros_like(bits) for length, bits in proposed.items()}
     while True:
-        counted = stored(_summed(texts.mapInArrow(_counts(proposed, before), COUNTS))
-                         .where((F.col("n") >= support) | (F.col("words") == 0)), "frequent-phrases")
-        found = counted if found is None else found.unionByName(counted)
-        frequent = _proposals(counted)
-        if not any((frequent[length] & ~known[length]).any() for length in known):
-            return found.drop("place")
+        counted = _frequent(texts.mapInArrow(_counts(shared, before), HASHED), support)
+        found = {length: found[length] | counted[length] for length in found}
+        missed = [length for length in range(1, LONGEST) if (counted[length] & ~proposed[length]).any()]
         # Earlier proposals stay, so that no phrase is counted twice.
-        known = {length: known[length] | frequent[length] for length in known}
-        before, proposed = proposed, share(known)
+        proposed = {length: proposed[length] | counted[length] for length in proposed}
+        before, shared = shared, share(proposed)
+        if not missed or missed == [LONGEST - 1]:  # only the longest phrases can still be missing: the last pass counts them
+            break
+    return stored(texts.mapInArrow(_spelled(share(found), shared, before), SPELLED)
+                  .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+                  .where((F.col("n") >= support) | (F.col("words") == 0)), "frequent-phrases")
 
 
 def mine(docs: DataFrame, support: int = 10, top: int = 2000, sample: float = SAMPLE) -> DataFrame:
