@@ -3,9 +3,10 @@
 Each task splits its texts into pieces and encodes every distinct piece once.
 The encoder is a recursive DuckDB query over token positions: each step joins
 neighbouring tokens with the merge table and contracts, in every piece, the
-leftmost pair of the lowest rank, until no pair is left to merge.  Further
-pairs of that rank are contracted in the same step where the result is the
-same.  Decoding joins ids with the vocabulary and puts their bytes together by
+leftmost pair of the lowest rank, until no pair is left to merge.  In long
+pieces, further pairs are contracted in the same step where the result is the
+same.  Long pieces are first cut wherever no token of the vocabulary fits across,
+as no merge can cross such a place.  Decoding joins ids with the vocabulary and puts their bytes together by
 an ordered aggregation.
 
 Spark spreads the texts; DuckDB only sees the pieces of one task at a time.
@@ -31,6 +32,8 @@ from leakline.llm.pieces import PieceIds
 #: Bytes of distinct pieces that one query encodes, and ids that one query decodes.
 ENCODED_BYTES = 2_000_000
 DECODED_IDS = 500_000
+#: Bytes of a long piece that are searched for tokens together.
+CUT_BYTES = 1 << 20
 
 #: Pieces up to so many bytes take the plain query, which contracts one pair a step.
 SHORT_BYTES = 64
@@ -53,25 +56,35 @@ WITH RECURSIVE step(word, pos, id, done) AS (
 SELECT word, id FROM step WHERE done ORDER BY word, pos
 """
 
-#: The same for long pieces: equal pairs are contracted together where that can't change the result.
+#: The same for long pieces, where every step contracts all pairs that nothing can disturb before their turn.
+#: Such a pair is ``safe``: given the bytes ``before`` and ``after`` it, no merge with its tokens or with what it becomes ranks lower.
+#: Equal pairs in a row, as in "aaaa", are taken from the left, two tokens at a time.
 LONG_SQL = """
-WITH RECURSIVE step(word, pos, id, done) AS (
-    SELECT word, pos, id, false FROM bytes_of_pieces
+WITH RECURSIVE step(word, pos, id, head, before, done) AS (
+    SELECT word, pos, id, head, before, false FROM bytes_of_pieces
     UNION ALL
-    SELECT word, pos, CASE WHEN joined THEN rank ELSE id END, low IS NULL
+    SELECT word, pos, CASE WHEN joined THEN rank ELSE id END, head, before, low IS NULL
     FROM (
         SELECT *, coalesce(lag(joined) OVER line, false) AS taken
         FROM (
-            SELECT *, coalesce(rank = low AND (calm OR pos = first) AND (place - coalesce(gap, 0)) % 2 = 1, false) AS joined
+            SELECT *, coalesce(safe OR rank = low AND (calm OR pos = first) AND (place - coalesce(gap, 0)) % 2 = 1, false) AS joined
             FROM (
                 SELECT *, min(CASE WHEN rank = low THEN pos END) OVER piece AS first,
                        max(CASE WHEN rank IS DISTINCT FROM low THEN place END) OVER line AS gap
                 FROM (
-                    SELECT pairs.*, merges.id AS rank, merges.calm, min(merges.id) OVER (PARTITION BY word) AS low
+                    SELECT pairs.*, merges.id AS rank, merges.calm, min(merges.id) OVER (PARTITION BY word) AS low,
+                           merges.id < coalesce(l.least, 1 << 30) AND merges.id < coalesce(lm.least, 1 << 30)
+                           AND merges.id <= coalesce(r.least, 1 << 30) AND merges.id < coalesce(rm.least, 1 << 30) AS safe
                     FROM (
-                        SELECT word, pos, id, lead(id) OVER line AS after, row_number() OVER line AS place
+                        SELECT word, pos, id, head, before, lead(id) OVER line AS next, lead(head, 2) OVER line AS after,
+                               row_number() OVER line AS place
                         FROM step WHERE NOT done WINDOW line AS (PARTITION BY word ORDER BY pos)
-                    ) pairs LEFT JOIN merges ON merges.left_id = pairs.id AND merges.right_id = pairs.after
+                    ) pairs
+                    LEFT JOIN merges ON merges.left_id = pairs.id AND merges.right_id = pairs.next
+                    LEFT JOIN least_after l ON l.byte = before AND l.id = pairs.id
+                    LEFT JOIN least_after lm ON lm.byte = before AND lm.id = merges.id
+                    LEFT JOIN least_before r ON r.byte = after AND r.id = pairs.next
+                    LEFT JOIN least_before rm ON rm.byte = after AND rm.id = merges.id
                 )
                 WINDOW piece AS (PARTITION BY word), line AS (PARTITION BY word ORDER BY pos)
             )
@@ -83,6 +96,14 @@ WITH RECURSIVE step(word, pos, id, done) AS (
 SELECT word, id FROM step WHERE done ORDER BY word, pos
 """
 
+#: The lowest rank of a merge of a token with one that ends (``least_after``) or begins (``least_before``) with a byte.
+LEAST_SQL = """
+CREATE TABLE least_after AS SELECT last AS byte, right_id AS id, min(merges.id) AS least
+FROM merges JOIN vocabulary ON left_id = vocabulary.id GROUP BY ALL;
+CREATE TABLE least_before AS SELECT first AS byte, left_id AS id, min(merges.id) AS least
+FROM merges JOIN vocabulary ON right_id = vocabulary.id GROUP BY ALL;
+"""
+
 DECODE_SQL = """
 SELECT text, string_agg(hex, '' ORDER BY pos) AS hex
 FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
@@ -103,9 +124,14 @@ class Vocabulary:
         least = np.full(max(tokens.values()) + 1, np.iinfo(np.int32).max, dtype=np.int32)
         np.minimum.at(least, left, made)
         np.minimum.at(least, right, made)
+        longer = [t for t in tokens if len(t) > 1]
+        length, hashes = np.fromiter(map(len, longer), np.int64, len(longer)), self._hashes(longer)
+        self.known = [(size, np.sort(hashes[length == size])) for size in np.unique(length).tolist()]
         self.database = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         self._table("merges", left_id=left, right_id=right, id=made, calm=least[made] > made)
-        self._table("vocabulary", id=np.fromiter(tokens.values(), np.int32), hex=[t.hex() for t in tokens])
+        self._table("vocabulary", id=np.fromiter(tokens.values(), np.int32), hex=[t.hex() for t in tokens],
+                    first=np.array([t[0] for t in tokens], dtype=np.int16), last=np.array([t[-1] for t in tokens], dtype=np.int16))
+        self.database.execute(LEAST_SQL)
 
     def _table(self, name: str, **columns) -> None:
         rows = pa.table(columns)
@@ -121,32 +147,62 @@ class Vocabulary:
             self.database.unregister(name)
 
     @staticmethod
-    def _parts(words: list[int], raw: list[bytes]) -> Iterator[np.ndarray]:
+    def _hashes(words: list[bytes]) -> np.ndarray:
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        values = arrays.BYTE_VALUES[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        return arrays.span_hashes(values, np.r_[0, ends[:-1]], ends)
+
+    def _cuts(self, piece: bytes) -> np.ndarray:
+        """Where a piece falls apart: its start, and every place that no token of the vocabulary fits across."""
+        values = arrays.BYTE_VALUES[np.frombuffer(piece, dtype=np.uint8)]
+        change = np.zeros(len(piece) + 1, dtype=np.int32)  # how many more tokens lie across a place than across the one before
+        for low in range(0, len(piece), CUT_BYTES):
+            part = values[low:low + CUT_BYTES + self.known[-1][0]]
+            for size, hashes in self.known:
+                starts = np.arange(min(CUT_BYTES, len(part) - size + 1))
+                found = arrays.span_hashes(part, starts, starts + size)
+                at = low + np.flatnonzero(hashes[np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)] == found)
+                change[at + 1] += 1
+                change[at + size] -= 1
+        return np.flatnonzero(np.cumsum(change)[:-1] == 0)
+
+    @staticmethod
+    def _batches(raw: list[bytes]) -> Iterator[np.ndarray]:
         """Short and long pieces apart, about ``ENCODED_BYTES`` at a time."""
-        length = np.array([len(raw[i]) for i in words], dtype=np.int64)
+        length = np.fromiter(map(len, raw), np.int64, len(raw))
         for own in (length <= SHORT_BYTES, length > SHORT_BYTES):
-            some = np.array(words, dtype=np.int64)[own]
             cuts = np.flatnonzero(np.diff(np.cumsum(length[own]) // ENCODED_BYTES)) + 1
-            yield from (part for part in np.split(some, cuts) if len(part))
+            yield from (part for part in np.split(np.flatnonzero(own), cuts) if len(part))
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and their number for each piece."""
         raw = [p.encode("utf-8") for p in pieces]
         found: list = [self.tokens.get(p) for p in raw]
-        words = [i for i, whole in enumerate(found) if whole is None]
-        ids = [np.array([w for w in found if w is not None], dtype=np.uint32)]
-        owner = [np.array([i for i, w in enumerate(found) if w is not None], dtype=np.int64)]
-        for part in self._parts(words, raw):
-            own = [raw[i] for i in part.tolist()]
+        parts, piece_of = [], []  # what has to be merged, in order, and the piece it belongs to
+        for i, whole in enumerate(found):
+            if whole is None:
+                cuts = self._cuts(raw[i]).tolist() if len(raw[i]) > SHORT_BYTES else [0]
+                parts += [raw[i][a:b] for a, b in zip(cuts, [*cuts[1:], len(raw[i])], strict=True)]
+                piece_of += [i] * len(cuts)
+        ids, word = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for batch in self._batches(parts):
+            own = [parts[i] for i in batch.tolist()]
             length = np.fromiter(map(len, own), np.int64, len(own))
             start = np.cumsum(length) - length
+            data = np.frombuffer(b"".join(own), dtype=np.uint8)
+            before = np.r_[0, data[:-1]].astype(np.int16)
+            before[start] = -1
             result = self._query(
-                "bytes_of_pieces", SHORT_SQL if length.max() <= SHORT_BYTES else LONG_SQL, word=np.repeat(part, length).astype(np.int32),
+                "bytes_of_pieces", SHORT_SQL if length.max() <= SHORT_BYTES else LONG_SQL, word=np.repeat(batch, length).astype(np.int32),
                 pos=(np.arange(length.sum()) - np.repeat(start, length)).astype(np.int32),
-                id=self.bytes[np.frombuffer(b"".join(own), dtype=np.uint8)])
-            owner.append(result.column("word").to_numpy().astype(np.int64))
+                id=self.bytes[data], head=data.astype(np.int16), before=before)
+            word.append(result.column("word").to_numpy().astype(np.int64))
             ids.append(result.column("id").to_numpy().astype(np.uint32))
-        owners, flat = np.concatenate(owner), np.concatenate(ids)
+        words = np.concatenate(word)
+        order = np.argsort(words, kind="stable")
+        merged = np.array(piece_of, dtype=np.int64)[words[order]]
+        owners = np.concatenate([np.array([i for i, w in enumerate(found) if w is not None], dtype=np.int64), merged])
+        flat = np.concatenate([np.array([w for w in found if w is not None], dtype=np.uint32), np.concatenate(ids)[order]])
         return flat[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pieces))
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
