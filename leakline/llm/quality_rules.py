@@ -1,10 +1,11 @@
 """Rule-based quality filter as a short-circuit cascade of native expressions.
 
-Each document is described by counts over its whole text.  The rules read
-those counts.  How long a rule takes and what share it rejects is measured on
-a bounded sample, and the rules then run in the order of rejections per
-second, the first that fails deciding.  The order changes only the speed:
-a document is kept if no rule rejects it.
+The rules read counts over a document's whole text.  A bounded sample shows
+which documents each rule rejects and how much work its counts take.  The rules
+then run in the order of rejections per work, the first that fails deciding.
+``keep`` makes the counts of a rule only for documents that passed the rules
+before it; ``judge`` returns all counts.  The order changes only the speed: a
+document is kept if no rule rejects it.
 
 Null and empty texts have no words and are rejected.  A text without
 repetition, symbols or very odd words passes whatever its language.
@@ -13,15 +14,14 @@ Repeated rows are judged alike.
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Rows on which the rules are timed.
+#: Rows on which the order of the rules is chosen.
 SAMPLE_ROWS = 500
 
 
@@ -59,23 +59,33 @@ def with_repeated_words(docs: DataFrame) -> DataFrame:
             .drop("_windows", "_mask", "_keys", "_places"))
 
 
-def described(docs: DataFrame) -> DataFrame:
-    """Adds the counts that the rules read; a null text has none of anything."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _with_count(name: str, pattern: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda docs: docs.withColumn(name, F.regexp_count(_text(), F.lit(pattern)).cast("long"))
+
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern)).cast("long")
+def with_words(docs: DataFrame) -> DataFrame:
+    return (docs.withColumn("_words", words(_text())).withColumn("n_words", F.size("_words").cast("long"))
+            .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long")))
 
-    docs = (docs.withColumn("_words", words(text))
-            .withColumn("n_words", F.size("_words").cast("long"))
-            .withColumn("word_chars", F.char_length(F.array_join("_words", "")).cast("long"))
-            .withColumn("n_symbols", count(r"[#*$%&|<>]"))
-            .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+
+def with_lines(docs: DataFrame) -> DataFrame:
+    return (docs.withColumn("_lines", F.filter(F.split(_text(), "\n"), lambda line: line.rlike(WORD)))
             .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines")))
-            .withColumn("n_capitals", count(r"\p{Lu}")))
-    return with_repeated_words(docs).drop("_words", "_lines")
+            .withColumn("n_dup_lines", F.col("n_lines") - F.size(F.array_distinct("_lines"))).drop("_lines"))
+
 
+#: What the rules read: how to add it, and its work for each character and each word.
+MEASURES: dict[str, tuple[Callable[[DataFrame], DataFrame], int, int]] = {
+    "words": (with_words, 2, 2),
+    "symbols": (_with_count("n_symbols", r"[#*$%&|<>]"), 1, 0),
+    "lines": (with_lines, 2, 0),
+    "capitals": (_with_count("n_capitals", r"\p{Lu}"), 1, 0),
+    "repeats": (with_repeated_words, 0, 20),
+}
 
 #: What rejects a document.  Each rule names a reason and reads the counts.
 RULES: dict[str, Callable[[], Column]] = {
@@ -86,17 +96,45 @@ RULES: dict[str, Callable[[], Column]] = {
     "capitals": lambda: 100 * F.col("n_capitals") > 50 * F.col("word_chars"),
     "word length": lambda: (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
 }
+#: The measures that each rule needs.
+READS = {
+    "short": ["words"],
+    "repeated words": ["words", "repeats"],
+    "repeated lines": ["lines"],
+    "symbols": ["words", "symbols"],
+    "capitals": ["words", "capitals"],
+    "word length": ["words"],
+}
+
+
+def described(docs: DataFrame) -> DataFrame:
+    """Adds the counts that the rules read; a null text has none of anything."""
+    return reduce(lambda rows, measure: measure[0](rows), MEASURES.values(), docs).drop("_words")
 
 
 def cascade(docs: DataFrame) -> list[str]:
-    """The rules in the order of rejections per second on a sample."""
-    sample = docs.select("text").limit(SAMPLE_ROWS)
-    worth = {}
-    for name, rule in RULES.items():
-        began = time.perf_counter()
-        rows, rejected = described(sample).agg(F.count("*"), F.count_if(rule())).first()
-        worth[name] = (rejected / max(rows, 1)) / (time.perf_counter() - began)
-    return sorted(RULES, key=lambda name: (-worth[name], name))
+    """The rules in the order of rejections per work on the documents' first rows.
+
+    Each place goes to the rule that rejects most of what the rules before it
+    left, for the work of the measures that they did not need.
+    """
+    flags = [rule().alias(name) for name, rule in RULES.items()]
+    left = described(docs.select("text")).select(
+        F.char_length(_text()).alias("chars"), "n_words", *flags).limit(SAMPLE_ROWS).collect()
+    order: list[str] = []
+    made: set[str] = set()
+
+    def worth(name: str, left: Sequence, made: set[str]) -> float:
+        new = [MEASURES[m] for m in READS[name] if m not in made]
+        work = sum(1 + sum(chars * r.chars + each * r.n_words for _, chars, each in new) for r in left)
+        return sum(r[name] for r in left) / max(work, 1)
+
+    while len(order) < len(RULES):
+        best = max((name for name in RULES if name not in order), key=lambda name: worth(name, left, made))
+        order.append(best)
+        made.update(READS[best])
+        left = [r for r in left if not r[best]]
+    return order
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -111,8 +149,13 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their own columns."""
-    # The row number keeps the filter above the counts.  Pushed below them, it would repeat
-    # their expressions for every use.
-    whole = docs.select("text", F.struct("*").alias("_document"))
-    numbered = judge(whole).withColumn("_row", F.monotonically_increasing_id())
-    return numbered.where(F.col("kept") & (F.col("_row") >= 0)).select("_document.*")
+    rows = docs.select("text", F.struct("*").alias("_document"))
+    made: set[str] = set()
+    for name in cascade(docs):
+        new = [m for m in READS[name] if m not in made]
+        rows = reduce(lambda rows, m: MEASURES[m][0](rows), new, rows)
+        if new:  # The row number keeps this filter above the new counts, and later counts above this filter.
+            rows = rows.withColumn("_row", F.monotonically_increasing_id())
+        rows = rows.where(~RULES[name]() & (F.col("_row") >= 0))
+        made.update(new)
+    return rows.select("_document.*")

@@ -146,6 +146,20 @@ def test_quality_rules_count_and_judge(session):
     assert [i for i in got if got[i].kept] == [len(ODD)]
     kept = quality_rules.keep(documents(session, texts))
     assert [tuple(r) for r in kept.collect()] == [(len(ODD), clean, None, 0.5)]
+    assert all((got[i].n_symbols, got[i].rejected_by is None) == (sum(c in "#*$%&|<>" for c in t or ""), got[i].kept)
+               for i, t in enumerate(texts))
+    assert quality_rules.judge(documents(session, [])).count() == quality_rules.keep(documents(session, [])).count() == 0
+
+
+def test_rules_count_only_what_earlier_rules_left(session):
+    good = [" ".join(f"word{i + k}" for i in range(60)) for k in range(20)]
+    docs = documents(session, ["too short"] * 30 + good + ["#$% " * 60 + good[0]] * 9)
+    order = quality_rules.cascade(docs)
+    assert order == quality_rules.cascade(docs) and sorted(order) == sorted(quality_rules.RULES)
+    assert order.index("short") < order.index("symbols") < order.index("repeated words")
+    plan = quality_rules.keep(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("xxhash64") < plan.index("n_symbols") < plan.rindex("Filter")  # the last steps stand first
+    assert quality_rules.keep(docs).count() == 20
 
 
 @pytest.fixture(scope="module")
@@ -199,7 +213,9 @@ def test_sql_bpe_equals_the_library(session):
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=sql_bpe.Vocabulary(ranks).tokens, special_tokens={})
-    texts = [*MIXED, "ababab" * 200, "中文 и русский", "-" * 999]
+    rng = random.Random(16)
+    texts = [*MIXED, "ababab" * 9_000, "中文 и русский", "-" * 999, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)),
+             "".join(rng.choices("eionst", k=3_000)), "".join(rng.choices("-=", k=3_000))]
     for row in sql_bpe.encode_and_decode(documents(session, texts), ranks).collect():
         text = texts[row.doc_id] or ""
         ids = np.array(library.encode_ordinary(text), dtype="<u4")
