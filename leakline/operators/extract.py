@@ -1,7 +1,7 @@
 """Extraction stage: files in, statement facts and quarantined files out.
 
 Executors parse each supported, readable file once.  The result is one row
-per file that holds either all of its statements or its parse error, so a
+per file that holds either all of its statements or why there are none, so a
 file never contributes partial facts and a bad file never fails the job.
 The facts are policy-free: one extraction serves every policy.
 """
@@ -18,9 +18,6 @@ from pyspark.sql import types as T
 from leakline import schemas
 from leakline.session import ship_package
 
-# Columns of a parsed-file table, stored or fresh.
-PARSED_COLUMNS = ["file_id", "path", "lang", "error_line", "error_message", "stmts"]
-
 # Files per Arrow batch handed back to Spark; keeps worker memory flat when
 # a partition holds many large files.
 _SLICE = 256
@@ -32,68 +29,55 @@ def _parse_one(lang: str, content: str):
 
     try:
         rows = python_statements(content) if lang == "py" else imp_statements(content)
-        return None, None, rows
+        return None, None, None, rows
     except ParseFailure as failure:
-        return failure.line, str(failure), None
+        return "parse", failure.line, str(failure), None
 
 
-def _extract(batches, key_names, out_schema):
+def _extract(batches, out_schema):
     for batch in batches:
         for start in range(0, batch.num_rows, _SLICE):
             part = batch.slice(start, _SLICE)
-            langs = part.column("lang").to_pylist()
-            texts = part.column("content").to_pylist()
-            lines, messages, stmts = [], [], []
-            for lang, text in zip(langs, texts):
-                line, message, rows = _parse_one(lang, text)
-                lines.append(line)
-                messages.append(message)
-                stmts.append(rows)
-            arrays = [part.column(name) for name in key_names]
-            arrays.append(part.column("path"))
-            arrays.append(part.column("lang"))
-            arrays.append(pa.array(lines, type=pa.int32()))
-            arrays.append(pa.array(messages, type=pa.string()))
-            arrays.append(pa.array(stmts, type=out_schema.field("stmts").type))
+            early, langs, texts = (part.column(name).to_pylist() for name in ("error_kind", "lang", "content"))
+            results = [(kind, None, None, None) if kind else _parse_one(lang, text)
+                       for kind, lang, text in zip(early, langs, texts, strict=True)]
+            arrays = part.columns[:3] + [pa.array([r[i] for r in results], type=field.type)
+                                         for i, field in enumerate(list(out_schema)[3:])]
             yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
 def parse_files(files: DataFrame, key: str = "file_id") -> DataFrame:
-    """One row per readable, supported file: ``key, path, lang, error_line,
-    error_message, stmts``.  ``error_message`` is null when the file parses.
+    """One row per file: ``key, path, lang, error_kind, error_line,
+    error_message, stmts``.  ``error_kind`` is the first failing check:
+    ``unreadable`` (no content), ``unsupported`` (no language) or ``parse``;
+    it is null when the file parses.
 
     ``files`` needs ``key``, ``lang`` (null when unsupported) and
     normalised ``content`` (null when unreadable).
     """
     ship_package(files.sparkSession)
-    inputs = files.filter(F.col("content").isNotNull() & F.col("lang").isNotNull()).select(
-        key, "path", "lang", "content")
+    early = F.when(F.col("content").isNull(), "unreadable").when(F.col("lang").isNull(), "unsupported")
+    inputs = files.select(key, "path", "lang", early.alias("error_kind"),
+                          F.when(F.col("lang").isNotNull(), F.col("content")).alias("content"))
     spark_fields = [inputs.schema[key], T.StructField("path", T.StringType()),
                     T.StructField("lang", T.StringType())] + schemas.PARSE_RESULT
     out_schema = pa.schema(schemas.arrow_fields(spark_fields))
-    return inputs.mapInArrow(partial(_extract, key_names=[key], out_schema=out_schema),
-                             T.StructType(spark_fields))
+    return inputs.mapInArrow(partial(_extract, out_schema=out_schema), T.StructType(spark_fields))
+
+
+def analysed_files(parsed: DataFrame, key: str = "file_id") -> DataFrame:
+    """Files that parsed: ``key, path, lang``."""
+    return parsed.filter(F.col("error_kind").isNull()).select(key, "path", "lang")
 
 
 def statement_facts(parsed: DataFrame, key: str = "file_id") -> DataFrame:
     """One row per emitted statement of every file that parsed."""
-    return parsed.filter(F.col("error_message").isNull()).select(
+    return parsed.filter(F.col("error_kind").isNull()).select(
         key, "lang", F.inline("stmts"))
 
 
-def quarantine_errors(files: DataFrame, parsed: DataFrame, key: str = "file_id") -> DataFrame:
-    """Files that cannot be analysed, with the first failing check.
-
-    ``unreadable`` (no content), then ``unsupported`` (no language), then
-    ``parse`` with the failing line where the parser knows it.
-    """
-    early = files.filter(F.col("content").isNull() | F.col("lang").isNull()).select(
-        key, "path",
-        F.when(F.col("content").isNull(), F.lit("unreadable")).otherwise(F.lit("unsupported"))
-        .alias("error_kind"),
-        F.lit(None).cast("int").alias("line"),
-        F.lit(None).cast("string").alias("message"))
-    failed = parsed.filter(F.col("error_message").isNotNull()).select(
-        key, "path", F.lit("parse").alias("error_kind"), F.col("error_line").alias("line"),
-        F.col("error_message").alias("message"))
-    return early.unionByName(failed)
+def quarantine_errors(parsed: DataFrame, key: str = "file_id") -> DataFrame:
+    """Files that cannot be analysed, with the first failing check, and the
+    failing line and message where the parser knows them."""
+    return parsed.filter(F.col("error_kind").isNotNull()).select(
+        key, "path", "error_kind", F.col("error_line").alias("line"), F.col("error_message").alias("message"))

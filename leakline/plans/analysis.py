@@ -48,7 +48,7 @@ class CorpusAudit:
     # -- policy-free facts -------------------------------------------------
     @cached_property
     def parsed(self) -> DataFrame:
-        """One row per readable, supported file: statements or parse error.
+        """One row per file: its statements, or why it has none.
 
         Taken from a stored fact table when one was given.  Otherwise the
         files are parsed once and the facts written to a fresh folder in
@@ -68,12 +68,12 @@ class CorpusAudit:
 
     @cached_property
     def errors(self) -> DataFrame:
-        return extract.quarantine_errors(self.files, self.parsed, self.key)
+        return extract.quarantine_errors(self.parsed, self.key)
 
     @cached_property
     def analysed(self) -> DataFrame:
         """Files that parsed: ``key, path, lang``."""
-        return self.parsed.filter(F.col("error_message").isNull()).select(self.key, "path", "lang")
+        return extract.analysed_files(self.parsed, self.key)
 
     @cached_property
     def visible(self) -> DataFrame:
@@ -124,6 +124,13 @@ class CorpusAudit:
     def findings_of(self, policy_id: str) -> DataFrame:
         return self.findings.filter(F.col("policy_id") == policy_id).drop("policy_id")
 
+    def release(self) -> None:
+        """Gives back the tables that this analysis keeps on the executors.
+        What needs them later is computed anew."""
+        for name in ("visible", "refs", "links", "masked", "taint", "findings"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+
     def verdicts_of(self, policy_id: str, columns=("path",)) -> DataFrame:
         units = self.files.select(self.key, *columns)
         return findings.file_verdicts(units, self.findings_of(policy_id), self.errors, self.key)

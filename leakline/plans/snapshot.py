@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leakline.functions.callees import resolved_name
 from leakline.operators import findings as findings_ops
-from leakline.operators import flow, matching, policy, sanitizers, statements
+from leakline.operators import extract, flow, matching, policy, sanitizers, statements
 from leakline.plans.analysis import CorpusAudit
 from leakline.session import fresh_folder
 from leakline.sources import tables
@@ -132,11 +132,16 @@ def extract_statement_facts(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("kind") == "call", resolved_name(F.col("callee"))).alias("callee"))
 
 
+def _statements_in(spark: SparkSession, folder: str, lang: str) -> DataFrame:
+    """Statements of one language; files in others are not parsed."""
+    files = tables.routed(tables.snapshot_rows(spark, folder)).filter(F.col("lang") == lang)
+    return extract.statement_facts(extract.parse_files(files))
+
+
 def extract_python_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Full facts of Python files: blocks, targets and references with
     their tree-edge labels and enclosing calls."""
-    audit = snapshot_audit(spark, folder)
-    return audit.stmts.filter(F.col("lang") == "py").select(
+    return _statements_in(spark, folder, "py").select(
         "file_id", "seq", "line", "kind", "blocks",
         F.when(F.col("kind") == "call", resolved_name(F.col("callee"))).alias("callee"),
         "targets", "refs")
@@ -145,9 +150,7 @@ def extract_python_facts(spark: SparkSession, folder: str) -> DataFrame:
 def extract_imp_facts(spark: SparkSession, folder: str) -> DataFrame:
     """IMP statements: ``file_id, seq, line, kind, target, callee, reads,
     calls`` with sorted distinct variable and call names."""
-    audit = snapshot_audit(spark, folder)
-    imp = audit.stmts.filter(F.col("lang") == "imp")
-    return imp.select(
+    return _statements_in(spark, folder, "imp").select(
         "file_id", "seq", "line", "kind",
         F.when(F.col("kind") == "assign", F.col("targets")[0]["name"]).alias("target"),
         F.when(F.col("kind") == "call", F.col("callee")["member"]).alias("callee"),

@@ -79,8 +79,9 @@ STATEMENT = T.StructType([
     T.StructField("refs", T.ArrayType(REF)),
 ])
 
-# What the extractor adds to each file row.
+# What the extractor adds to each file row.  ``error_kind`` is null for a file that parsed.
 PARSE_RESULT = [
+    T.StructField("error_kind", T.StringType()),
     T.StructField("error_line", T.IntegerType()),
     T.StructField("error_message", T.StringType()),
     T.StructField("stmts", T.ArrayType(STATEMENT)),

@@ -48,3 +48,12 @@ def test_job_matches_direct_evaluation(spark, sf0001, expected, name):
     got = collections.Counter(_row(r, name) for r in JOBS[name](spark, sf0001).collect())
     want = collections.Counter(_row(r, name) for r in expected[name])
     assert got == want
+
+
+def test_facts_by_language_make_up_all_facts(spark, sf0001):
+    shared = ["file_id", "seq", "line", "kind", "callee"]
+    python, imp = snapshot.extract_python_facts(spark, sf0001), snapshot.extract_imp_facts(spark, sf0001)
+    both = collections.Counter(map(tuple, python.select(shared).unionByName(imp.select(shared)).collect()))
+    assert both == collections.Counter(map(tuple, snapshot.extract_statement_facts(spark, sf0001).select(shared).collect()))
+    paths = spark.read.parquet(f"{sf0001}/source_files.parquet").select("file_id", "path").distinct()
+    assert {p.rsplit(".", 1)[1].lower() for (p,) in python.join(paths, "file_id").select("path").distinct().collect()} == {"py"}
