@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; a longer document forms a slice of its own.
 SLICE_BYTES = 1 << 21
 
+#: Blocks of memory from this size on are taken from the system one by one.
+OWN_BLOCK_BYTES = 1 << 18
+
 U64 = np.uint64
 _ODD = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
@@ -39,8 +42,22 @@ _LOWER[65:91] += 32
 LOWER_BYTE_VALUES = BYTE_VALUES[_LOWER]
 
 
+@lru_cache(maxsize=1)
+def keep_no_memory() -> None:
+    """Makes this process give large arrays back to the system as soon as they are freed.
+
+    Python workers live on between tasks, next to stages that need the memory.  By default
+    the C library keeps more and larger freed blocks the longer a process runs.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    set_option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if set_option:
+        set_option(-3, OWN_BLOCK_BYTES)  # M_MMAP_THRESHOLD
+
+
 def release_memory() -> None:
-    """Gives freed memory back to the system, as Python workers live on between tasks."""
+    """Gives freed memory back to the system, small blocks too."""
+    keep_no_memory()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -80,6 +97,7 @@ def byte_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
     Yields the first row, the bytes as one array, and the document offsets in
     it.  Nulls read as empty.
     """
+    keep_no_memory()
     if column.null_count:
         column = column.fill_null(b"")
     if not len(column):
@@ -139,6 +157,7 @@ def codepoints(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[str]]]:
     """Runs of whole texts of about ``limit`` bytes with their first row; nulls read as empty."""
+    keep_no_memory()
     if column.null_count:
         column = column.fill_null("")
     size = np.zeros(len(column) + 1, dtype=np.int64)
