@@ -31,6 +31,15 @@ PLACED = PIECE + ", sequence_id long, offset long"
 RANKED_ROWS = 1 << 20
 
 
+def _narrow(ids: np.ndarray) -> bytes:
+    """Two bytes an id where that is enough, to halve what is stored and shuffled."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _wide(ids: bytes, length: int) -> bytes:
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
+
+
 def _cut(vocabulary: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = tokenizer_ids(vocabulary)
@@ -45,7 +54,7 @@ def _cut(vocabulary: str, capacity: int, end_id: int, keep_ids: bool):
                     part = tokens[low:high].tobytes()
                     rows.append((doc_id, piece, low, high - low, zlib.crc32(part)))
                     if keep_ids:
-                        payload.append(part)
+                        payload.append(_narrow(tokens[low:high]))
                     low, piece = high, piece + 1
             columns = [pa.array([r[i] for r in rows], pa.int32() if i == 1 else pa.int64()) for i in range(5)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -117,6 +126,8 @@ def _placed(rows: list[tuple[int, int, int, int, int]]):
                 row[own] = begin[at] + np.searchsorted(first[begin[at]:end], rank[own], side="right") - 1
             turn = rank - first[row]
             kept = [batch.column(n) for n in batch.schema.names if n != "rank"]
+            if "ids" in batch.schema.names:
+                kept[-1] = pa.array(map(_wide, kept[-1].to_pylist(), size.tolist()), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(sequence[row] + turn // uses[row]), pa.array(offset[row] + turn % uses[row] * size)],
                 [*(n for n in batch.schema.names if n != "rank"), "sequence_id", "offset"])

@@ -190,6 +190,11 @@ def test_packing_covers_every_token_once(session, plain_ids):
     assert packing.pack(documents(session, []), vocabulary_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_ids_of_any_size_keep_their_values():
+    for ids in (np.array([0, 65_535]), np.array([7, 65_536, 1 << 31])):
+        assert np.frombuffer(packing._wide(packing._narrow(ids), len(ids)), "<u4").tolist() == ids.tolist()
+
+
 def test_fullest_finds_the_best_sum():
     assert packing.fullest({7: 2, 5: 1, 3: 3}, 16) == {7: 1, 3: 3}
     assert packing.fullest({9: 1}, 4) == {}
