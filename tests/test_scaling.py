@@ -1,6 +1,6 @@
 """How work and output files are spread, on rows made up for the tests."""
 
-from leakline.operators import findings
+from leakline.operators import extract, findings
 
 
 def test_reports_of_a_repository_share_a_file(spark, tmp_path):
@@ -10,3 +10,11 @@ def test_reports_of_a_repository_share_a_file(spark, tmp_path):
     written = {folder.name: len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "reports").glob("repo_id=*")}
     assert written == {f"repo_id={r}": 1 for r in range(5)}
     assert spark.read.parquet(f"{tmp_path}/reports").select("file_id").distinct().count() == 400
+
+
+def test_small_texts_are_parsed_by_many_tasks(spark):
+    files = spark.range(0, 400).selectExpr(
+        "id AS file_id", "'a.py' AS path", "'py' AS lang", "'x = get_email()' AS content").dropDuplicates(["file_id"])
+    parsed = extract.parse_files(files)
+    assert parsed.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    assert parsed.where("size(stmts) = 1").count() == 400
