@@ -9,8 +9,8 @@ model needs the least cross-entropy per character over the whole text.
 Letters count in lower case; everything between letters reads as one blank.
 A null text, or one without letters, has no language: ``und`` and score 0.
 The score is the share of the best language in the models' posterior, at a
-temperature fitted on a sample.  ``rejected`` marks ``und`` and texts that fit
-their best model far worse than the sample's texts of that language did.
+temperature fitted on all texts learned from.  ``rejected`` marks ``und`` and
+texts that fit their best model far worse than nearly all texts learned from fit theirs.
 Without labelled rows every text is ``und``.
 """
 
@@ -32,11 +32,12 @@ from leakline.llm.tables import stored
 ORDER = 4
 #: Least share that a run of characters has of all runs of its language; so there are at most 1 / LEAST_SHARE.
 LEAST_SHARE = 1e-6
-#: Texts used to fit temperature and rejection, shared out evenly, and how many each language may have in any case.
-CALIBRATION_ROWS = 2_000
-CALIBRATION_SHARE = 100
-#: Nats a character that a text may need beyond the sample's worst per mille.
+#: Temperatures to choose from.
+TEMPERATURES = np.geomspace(1, 1000, 31)
+#: Nats a character that a text may need beyond all but a thousandth of its language's texts.
 TOLERANCE = 1.0
+#: Steps in a nat when texts are counted by their cross-entropy.
+STEPS = 1000
 ALPHABET = 5_000
 #: Bytes of text looked at together; each takes some 50 bytes of memory.
 SLICE_BYTES = 1 << 19
@@ -222,49 +223,65 @@ class Languages:
         names = [UNKNOWN if skip else self.names[i] for i, skip in zip(best.tolist(), none.tolist(), strict=True)]
         return names, np.where(none, 0.0, score), none | (least > self.limits[best])
 
-    def calibrate(self, own: np.ndarray, size: np.ndarray, entropy: np.ndarray) -> None:
-        """Fits the temperature and each language's limit.
+    def losses(self, own: np.ndarray, size: np.ndarray, entropy: np.ndarray) -> np.ndarray:
+        """What the posterior costs each text at every temperature, in thousandths of a nat.
 
         For labelled texts: the number of their language, their length, and their
         cross-entropy under every model.
         """
-        if not len(own):
-            return
-        at = np.arange(len(own))
-        gap = (entropy[at, own][:, None] - entropy) * size[:, None]
-
-        def loss(temperature: float) -> float:
+        gap = (entropy[np.arange(len(own)), own][:, None] - entropy) * size[:, None]
+        found = []
+        for temperature in TEMPERATURES:
             scaled = gap / temperature
             top = scaled.max(1)
-            return float((top + np.log(np.exp(scaled - top[:, None]).sum(1))).mean())
-
-        self.temperature = min((float(t) for t in np.geomspace(1, 1000, 31)), key=loss)
-        for i in range(len(self.names)):
-            if (own == i).any():
-                self.limits[i] = np.quantile(entropy[own == i, i], 0.999) + TOLERANCE
+            found.append(np.rint(1000 * (top + np.log(np.exp(scaled - top[:, None]).sum(1)))).astype(np.int64))
+        return np.stack(found, axis=1)
 
+    def calibrate(self, fits: pd.DataFrame) -> None:
+        """Takes the temperature of the least loss, and each language's limit.
 
-def _sample(rows: DataFrame, share: int) -> DataFrame:
-    """At most ``share`` different texts with a letter of every language."""
-    placed = rows.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("place"))
-    chosen = placed.groupBy("lang", F.pmod("place", F.lit(share)).alias("slot")).agg(F.min("place").alias("place"))
-    return placed.join(F.broadcast(chosen.select("lang", "place")), ["lang", "place"]).dropDuplicates(["lang", "place"]).select("text", "lang")
+        ``fits`` has the texts' number ``n`` and summed ``losses`` for each language and
+        ``step`` of their cross-entropy under its model.
+        """
+        if fits.empty:
+            return
+        self.temperature = float(TEMPERATURES[np.argmin(sum(np.array([int(x) for x in row], dtype=object) for row in fits["losses"]))])
+        for lang, own in fits.sort_values("step").groupby("lang"):
+            upto = own["n"].cumsum().to_numpy()
+            reached = np.searchsorted(upto, 0.999 * upto[-1])
+            self.limits[self.names.index(lang)] = (own["step"].iloc[reached] + 1) / STEPS + TOLERANCE
 
 
 def _measured(languages: Languages):
-    """How well every model fits each text: a few numbers, whatever the text's length."""
+    """How well the models fit the texts of a slice, summed for each language and step of cross-entropy."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             arrays.release_memory()
+            langs = np.array(batch.column(1).to_pylist(), dtype=object)
             for row, texts in arrays.text_slices(batch.column(0), SLICE_BYTES):
                 entropy, size, letters = languages.entropy(texts)
-                kept = np.flatnonzero(letters)
+                numbers = {name: i for i, name in enumerate(languages.names)}
+                own = np.array([numbers.get(lang, -1) for lang in langs[row:row + len(texts)]], dtype=np.int64)
+                kept = np.flatnonzero((letters > 0) & (own >= 0))
+                own, entropy = own[kept], entropy[kept]
+                steps = np.floor(entropy[np.arange(len(own)), own] * STEPS).astype(np.int64)
+                places, group = np.unique(np.stack([own, steps], axis=1), axis=0, return_inverse=True)
+                losses = np.zeros((len(places), len(TEMPERATURES)), dtype=np.int64)
+                np.add.at(losses, group.ravel(), languages.losses(own, size[kept], entropy))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(pa.array(row + kept)), pa.array(size[kept]), pa.array(list(entropy[kept]), pa.list_(pa.float64()))],
-                    ["lang", "size", "entropy"])
+                    [pa.array([languages.names[i] for i in places[:, 0]], pa.string()), pa.array(places[:, 1]),
+                     pa.array(np.bincount(group.ravel(), minlength=len(places)).astype(np.int64)), pa.array(list(losses), pa.list_(pa.int64()))],
+                    ["lang", "step", "n", "losses"])
     return run
 
 
+def _fits(rows: DataFrame, languages: Languages) -> pd.DataFrame:
+    """How all texts fit the models: a row for each language and step, however many texts there are."""
+    parts = rows.select("text", "lang").mapInArrow(_measured(languages), "lang string, step long, n long, losses array<long>")
+    sums = [F.sum(F.col("losses")[i].cast("decimal(38,0)")) for i in range(len(TEMPERATURES))]
+    return parts.groupBy("lang", "step").agg(F.sum("n").alias("n"), F.array(*sums).alias("losses")).toPandas()
+
+
 def learn(docs: DataFrame, usable: Column) -> Languages | None:
     """Models from the non-null ``lang`` of the usable rows, or None if there are none."""
     rows = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
@@ -276,11 +293,7 @@ def learn(docs: DataFrame, usable: Column) -> Languages | None:
     if counts.empty:
         return None
     found = Languages(counts)
-    share = max(CALIBRATION_SHARE, CALIBRATION_ROWS // len(found.names))
-    fits = sorted(tuple(r) for r in _sample(rows, share).mapInArrow(_measured(found), "lang string, size long, entropy array<double>").collect()
-                  if r.lang in found.names)
-    found.calibrate(np.array([found.names.index(r[0]) for r in fits], dtype=np.int64), np.array([r[1] for r in fits]),
-                    np.array([r[2] for r in fits]).reshape(len(fits), len(found.names)))
+    found.calibrate(_fits(rows, found))
     return found
 
 

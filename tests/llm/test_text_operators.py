@@ -265,6 +265,19 @@ def test_every_learned_language_gets_a_limit(session):
     assert learned.names == ["de", "en", "fr"] and np.isfinite(learned.limits).all()
 
 
+def test_limits_and_temperature_follow_all_texts(session):
+    texts = ["the house and the river"] * 2_998 + ["qx zv kj", "vvv jjj"] + ["das haus und der fluss", "die river"] * 20
+    langs = ["en"] * 3_000 + ["de"] * 40
+    learned = language_id.learn(documents(session, texts, langs), F.lit(True))
+    own = np.array([learned.names.index(lang) for lang in langs])
+    entropy, size, _ = learned.entropy(texts)
+    for i in range(2):
+        exact = np.sort(entropy[own == i, i])
+        worst = exact[int(np.ceil(0.999 * len(exact))) - 1] + language_id.TOLERANCE
+        assert worst <= learned.limits[i] <= worst + 1.01 / language_id.STEPS
+    assert learned.temperature == language_id.TEMPERATURES[learned.losses(own, size, entropy).sum(0).argmin()]
+
+
 def test_learned_scores_separate_held_out_texts(session):
     words = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("ana", "olo", "eri", "umi")]
     good, junk = sentences(7, words, 40, 60), [t.replace(" ", " | ") for t in sentences(8, words, 40, 60)]
