@@ -107,7 +107,7 @@ def test_tree_audit_under_a_policy_file(spark, tmp_path):
 def test_jobs_read_and_keep_only_what_they_use(spark, folder):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
-        for job in (snapshot.visible_statements,):
+        for job in (snapshot.visible_statements, snapshot.variable_definitions):
             plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
             assert "ReadSchema" in plan and "InMemoryTableScan" not in plan and "inside" not in plan
     finally:
