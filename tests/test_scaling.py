@@ -1,6 +1,9 @@
 """How work and output files are spread, on rows made up for the tests."""
 
-from leakline.operators import extract, findings
+import pyarrow as pa
+import pytest
+
+from leakline.operators import extract, findings, flow
 
 
 def test_reports_of_a_repository_share_a_file(spark, tmp_path):
@@ -18,3 +21,37 @@ def test_small_texts_are_parsed_by_many_tasks(spark):
     parsed = extract.parse_files(files)
     assert parsed.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
     assert parsed.where("size(stmts) = 1").count() == 400
+
+
+def test_tags_spread_along_single_reads(spark):
+    """Two reads stand behind the edge from 1 to 2 of each file; policy p masks
+    one of them, q both.  Nothing is grouped by edge before the tags spread."""
+    links = spark.createDataFrame([(f, 2, r, 1) for f in (1, 2) for r in (0, 1)] + [(1, 3, 0, 2)],
+                                  "file_id long, dst_seq int, ref int, src_seq int")
+    masked = spark.createDataFrame([(p, f, 2, r) for f in (1, 2) for p, r in (("p", 0), ("q", 0), ("q", 1))],
+                                   "policy_id string, file_id long, seq int, ref int")
+    seeds = spark.createDataFrame([(p, f, 1, t) for f in (1, 2) for p in "pq" for t in ("email", "ssn")],
+                                  "policy_id string, file_id long, seq int, tag string")
+    single = flow.masked_links(links, masked)
+    assert single.count() == 5
+    tags = ("email", "ssn")
+    want = sorted([(p, f, 1, t, 0) for p in "pq" for f in (1, 2) for t in tags] + [("p", f, 2, t, 1) for f in (1, 2) for t in tags]
+                  + [("p", 1, 3, t, 2) for t in tags])
+    for edges in (single, flow.policy_edges(links, masked)):
+        assert sorted(map(tuple, flow.propagate(seeds, edges).collect())) == want
+        assert {tuple(r.origins) for r in flow.provenance(seeds, edges).collect()} == {(1,)}
+
+
+def test_files_are_walked_alike_in_batches_of_any_size():
+    """Rows of a file without sources give nothing; rows out of order fail."""
+    rows = pa.table({"id": pa.array(["a", "a", "b", "b"]), "seq": pa.array([2, 3, 1, 2], pa.int32()),
+                     "policy_id": pa.array([None, None, "p", None], pa.string()), "tag": pa.array([None, None, "ssn", None], pa.string()),
+                     "src": pa.array([1, 2, None, 1], pa.int32()), "dead_in": pa.array([[], [], None, []], pa.list_(pa.string()))})
+    for size in (1, 4):
+        found = [row for batch in flow._walk_files(rows.to_batches(size), "id", False) for row in batch.to_pylist()]
+        assert [(r["key"], r["seq"], r["value"]) for r in found] == [("b", 1, 0), ("b", 2, 1)]
+    swapped = rows.take([1, 0]).to_batches()
+    with pytest.raises(RuntimeError, match="out of statement order"):
+        list(flow._walk_files(swapped, "id", False))
+    with pytest.raises(RuntimeError, match="two runs"):
+        list(flow._walk_files(rows.take([0, 2, 1]).to_batches(), "id", False))
