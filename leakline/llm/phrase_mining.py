@@ -201,22 +201,16 @@ def _everything(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from _hashed(words.phrases(length)[1], length)
 
 
-def _spelled(frequent, proposed, before):
-    """Counts phrases by their words, and all words of each language.
-
-    These are the ``frequent`` ones, and the longest phrases that ``proposed``
-    admits and ``before`` did not.  Counts add up over the texts of a task.
-    """
+def _spelled(frequent):
+    """Counts the ``frequent`` phrases by their words, and all words of each
+    language.  Counts add up over the texts of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for words in _runs(batches):
             parts = [words.totals()]
             for length in range(1, LONGEST + 1):
                 at, hashes = words.phrases(length)
-                good = _marked(frequent.value[length], hashes)
-                if length == LONGEST:
-                    good |= _allowed(words, length, proposed.value)[1] & ~_allowed(words, length, before.value)[1]
-                parts += words.spelled(at[good], length)
+                parts += words.spelled(at[_marked(frequent.value[length], hashes)], length)
             held, size = held + parts, size + sum(map(len, parts))
             if size > HELD_ROWS:
                 held = _added(held)
@@ -288,13 +282,12 @@ def frequent_phrases(docs: DataFrame, support: int, sample: float = SAMPLE) -> D
     while True:
         counted = _frequent(texts.mapInArrow(_counts(shared, before), HASHED), support)
         found = {length: found[length] | counted[length] for length in found}
-        missed = [length for length in range(1, LONGEST) if (counted[length] & ~proposed[length]).any()]
+        if not any((counted[length] & ~proposed[length]).any() for length in range(1, LONGEST)):
+            break
         # Earlier proposals stay, so that no phrase is counted twice.
         proposed = {length: proposed[length] | counted[length] for length in proposed}
         before, shared = shared, share(proposed)
-        if not missed or missed == [LONGEST - 1]:  # only the longest phrases can still be missing: the last pass counts them
-            break
-    return stored(texts.mapInArrow(_spelled(share(found), shared, before), SPELLED)
+    return stored(texts.mapInArrow(_spelled(share(found)), SPELLED)
                   .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
                   .where((F.col("n") >= support) | (F.col("words") == 0)), "frequent-phrases")
 

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import types
 
 import numpy as np
 import pytest
@@ -129,3 +130,14 @@ def test_long_texts_are_counted_in_cuts(session, monkeypatch):
             for row in part.to_pylist():
                 counted[row["phrase"]] += row["n"]
     assert (counted["to be"], counted["be or"], counted["is to"]) == (1001, 500, 499) and "be that" not in counted
+
+
+def test_only_frequent_phrases_are_counted_by_their_words(session):
+    docs = session.createDataFrame([("to be or not to be", "en"), ("rare words here", "en")], "text string, lang string")
+    batches = docs.select(F.col("text").cast("binary"), "lang").toArrow().to_batches()
+    tables = {length: np.zeros(phrase_mining.BITS // 8, dtype=np.uint8) for length in (1, 2, 3)}
+    [words] = phrase_mining._runs(iter(batches))
+    place = int(words.phrases(2)[1][0]) & (phrase_mining.BITS - 1)  # of "to be"
+    tables[2][place >> 3] = 1 << (place & 7)
+    counted = [row for part in phrase_mining._spelled(types.SimpleNamespace(value=tables))(iter(batches)) for row in part.to_pylist()]
+    assert sorted((row["phrase"], row["n"]) for row in counted) == [("", 9), ("to be", 2)]
