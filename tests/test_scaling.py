@@ -3,7 +3,8 @@
 import pyarrow as pa
 import pytest
 
-from leakline.operators import extract, findings, flow
+from leakline.operators import extract, findings, flow, policy
+from leakline.plans.analysis import CorpusAudit
 
 
 def test_reports_of_a_repository_share_a_file(spark, tmp_path):
@@ -42,6 +43,26 @@ def test_tags_spread_along_single_reads(spark):
         assert {tuple(r.origins) for r in flow.provenance(seeds, edges).collect()} == {(1,)}
 
 
+def test_masked_reads_are_marked_in_place(spark):
+    """With few source rules, links meet no other table before tags spread.
+    With many, masked reads are joined to them.  Both give the same tags."""
+    text = ("a = get_email()\nb = get_name(a)\nc = a + clean(b)\nd = get_ssn\nlog(c)\nlog(get_name(a), b)\nlog(clean(a))\nlog(len)\n")
+    files = spark.createDataFrame([(1, "a.py", text), (2, "b.imp", "a := get_email()\nlog(clean(a))\n")], "file_id long, path string, content string")
+    rules = spark.createDataFrame(
+        [(p, "source", name, tags, None) for p, name, tags in (
+            ("p", "get_email", ["email"]), ("p", "get_name", ["name"]), ("q", "get_email", ["email"]), ("q", "clean", []))]
+        + [(p, "sink", "log", None, "redact") for p in "pq"], policy.RULES_SCHEMA)
+    few, many = (CorpusAudit(files, rules, small_rules=small) for small in (True, False))
+    plans = ["Join LeftOuter" in audit.flows._jdf.queryExecution().optimizedPlan().toString() for audit in (few, many)]
+    assert plans == [False, True]
+    want = [("p", 1, 5, ["email", "name"]), ("p", 1, 6, ["name"]), ("p", 1, 7, ["email"]), ("p", 2, 2, ["email"]),
+            ("q", 1, 5, ["email"]), ("q", 1, 6, ["email"])]
+    for audit in (few, many):
+        assert sorted((r.policy_id, r.file_id, r.seq, r.pii_types) for r in audit.findings.collect()) == want
+        assert sorted(map(tuple, audit.masked.collect())) == sorted(map(tuple, few.masked.collect()))
+        audit.release()
+
+
 def test_files_are_walked_alike_in_batches_of_any_size():
     """Rows of a file without sources give nothing; rows out of order fail."""
     rows = pa.table({"id": pa.array(["a", "a", "b", "b"]), "seq": pa.array([2, 3, 1, 2], pa.int32()),
